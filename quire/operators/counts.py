@@ -140,14 +140,22 @@ def term_counts(lines: DataFrame, window: int = 2, numbers: str = "strict",
     return rows.groupBy(*by, "family", "term").agg(F.count(F.lit(1)).alias("n"))
 
 
-def family(counts: DataFrame, name: str, drop: bool = True) -> DataFrame:
-    """The rows of one family of :func:`term_counts`.
+def family_test(names: tuple[str, ...] | list[str], target: int | None = None) -> Column:
+    """Row test for term-count rows of the given families (and count ``target``).
 
-    The test is written on the aggregate's output (``n``), so Catalyst keeps it
-    above the aggregate: all families read from one shared shuffle instead of
+    The test compares the aggregate's output ``n`` with a value chosen by the
+    family, so Catalyst cannot split it and keeps it above the aggregate: all
+    consumers of one term-count table then share a single shuffle instead of
     each re-scanning and re-tokenising the corpus.
     """
-    picked = counts.filter(F.when(F.col("family") == name, F.col("n")).isNotNull())
+    bound = F.lit(1) if target is None else F.lit(int(target))
+    chosen = F.when(F.col("family").isin(*names), bound)
+    return (F.col("n") >= chosen) if target is None else (F.col("n") == chosen)
+
+
+def family(counts: DataFrame, name: str, drop: bool = True) -> DataFrame:
+    """The rows of one family of :func:`term_counts`, sharing its shuffle."""
+    picked = counts.filter(family_test([name]))
     return picked.drop("family") if drop else picked
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.counts import (FAMILY_NUMBER_WORD, FAMILY_WORD, FAMILY_WORD_WORD,
-                                    term_counts)
+                                    family_test, term_counts)
 
 TASK1, TASK2, TASK3, TASK4 = "TASK1", "TASK2", "TASK3", "TASK4"
 TASKS = (TASK1, TASK2, TASK3, TASK4)
@@ -73,20 +73,18 @@ def report_from_term_counts(counts: DataFrame, target: int = 1000, k: int = 100,
                             by: list[str] | None = None) -> DataFrame:
     """``(*by, task, rnk, term, n)`` from ``(*by, family, term, n)``.
 
-    Both branches select families with tests on ``n``, which stay above the
-    aggregate, so they share one shuffle of the term counts.
+    Both branches select families with :func:`family_test`, which stays above
+    the aggregate, so they share one scan and one shuffle of the term counts.
     """
     by = list(by or [])
-    exact_families = F.col("family").isin(FAMILY_WORD, FAMILY_WORD_WORD)
-    top_families = F.col("family").isin(FAMILY_WORD, FAMILY_NUMBER_WORD)
-    matches = counts.filter(F.when(exact_families, F.col("n")) == target)
+    matches = counts.filter(family_test([FAMILY_WORD, FAMILY_WORD_WORD], target))
     exact_order = Window.partitionBy(*by, "family").orderBy(F.col("term").asc())
     exact = matches.select(
         *by, F.when(F.col("family") == FAMILY_WORD, F.lit(TASK1)).otherwise(F.lit(TASK2)).alias("task"),
         F.row_number().over(exact_order).cast("int").alias("rnk"), "term", "n")
     if k < 0:
         raise ValueError(f"k must not be negative, got {k}")
-    candidates = counts.filter(F.when(top_families, F.col("n")).isNotNull())
+    candidates = counts.filter(family_test([FAMILY_WORD, FAMILY_NUMBER_WORD]))
     top_order = Window.partitionBy(*by, "family").orderBy(F.col("n").desc(), F.col("term").asc())
     ranked = candidates.withColumn("rnk", F.row_number().over(top_order)).filter(F.col("rnk") <= k)
     top = ranked.select(

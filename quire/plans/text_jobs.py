@@ -185,6 +185,6 @@ def word_pair_pmi(spark: SparkSession, data_dir: str, window: int = DEFAULT_WIND
     counts = C.term_counts(corpus(spark, data_dir), window=window)
     words = C.family(counts, C.FAMILY_WORD).withColumnRenamed("term", "token")
     pairs = C.family(counts, C.FAMILY_WORD_WORD)
-    parts = F.split("term", ":")
-    pairs = pairs.select(parts.getItem(0).alias("first_token"), parts.getItem(1).alias("second_token"), "n")
+    pairs = pairs.select(F.substring_index("term", ":", 1).alias("first_token"),
+                         F.substring_index("term", ":", -1).alias("second_token"), "n")
     return C.word_pair_pmi(pairs, words, min_count=min_count)
