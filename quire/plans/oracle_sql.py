@@ -19,7 +19,9 @@ def _prelude(valid: str = _STRICT) -> str:
     return f"""
 WITH corpus AS (
   SELECT * FROM article_lines
-  QUALIFY row_number() OVER (PARTITION BY path, line_no ORDER BY loaded_at DESC, line DESC NULLS LAST) = 1),
+  QUALIFY row_number() OVER (PARTITION BY path, line_no
+                             ORDER BY loaded_at DESC, line DESC NULLS LAST, doc_id DESC NULLS LAST,
+                                      shard DESC NULLS LAST) = 1),
 line_tokens AS (
   SELECT c.*, list_filter(
       regexp_split_to_array(lower(replace(coalesce(line, ''), 'İ', 'i' || chr(775))), '[^a-z0-9.-]+'),

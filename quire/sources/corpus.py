@@ -27,15 +27,18 @@ def clean_corpus(article_lines: DataFrame) -> DataFrame:
 
     Where several rows share a ``(path, line_no)`` the one with the latest
     ``loaded_at`` wins, and among those the greatest ``line`` (null lowest), so
-    re-sent and retried files never add lines.  Columns are copied unchanged.
+    re-sent and retried files never add lines.  Copies that still tie keep the
+    row with the greatest ``doc_id`` (null lowest), then ``shard``, so the
+    choice is the same on every run.  Columns are copied unchanged.
 
     The only shuffle is on ``(path, line_no)``, a key with no hot values, and it
     also spreads a table stored in few row groups over all tasks.  Columns that
     later steps do not use are pruned before the shuffle.
     """
     order = Window.partitionBy("path", "line_no").orderBy(
-        F.col("loaded_at").desc(), F.col("line").desc_nulls_last())
-    cols = [c for c in article_lines.columns]
+        F.col("loaded_at").desc(), F.col("line").desc_nulls_last(),
+        F.col("doc_id").desc_nulls_last(), F.col("shard").desc_nulls_last())
+    cols = list(article_lines.columns)
     return (article_lines
             .withColumn("_landing", F.row_number().over(order))
             .filter(F.col("_landing") == 1)
