@@ -52,13 +52,15 @@ def token_array(line: Column | str, numbers: str = "strict") -> Column:
 
 
 def token_kind(token: Column | str) -> Column:
-    """``WORD`` or ``NUMBER`` for a valid token.
+    """``WORD`` or ``NUMBER`` for a valid token, read from its first one or two characters.
 
-    Words hold only letters and hyphens, numbers always hold a digit or a dot,
-    so one character test separates the two kinds.
+    A number starts with a digit or a dot, or with a minus sign followed by
+    one; a word starts with a letter or a hyphen followed by a letter or a
+    hyphen.  Comparing character codes avoids a regular expression per row.
     """
     col = F.col(token) if isinstance(token, str) else token
-    return F.when(col.rlike("[0-9.]"), F.lit(NUMBER)).otherwise(F.lit(WORD))
+    lead = F.when(F.ascii(col) == 45, F.ascii(F.substring(col, 2, 1))).otherwise(F.ascii(col))
+    return F.when(lead.between(46, 57), F.lit(NUMBER)).otherwise(F.lit(WORD))
 
 
 def render_pair(first: Column | str, second: Column | str) -> Column:

@@ -131,13 +131,15 @@ def term_counts(lines: DataFrame, window: int = 2, numbers: str = "strict",
 
     ``W`` holds single words, ``PWW`` word-then-word pairs and ``PNW``
     number-then-word pairs within ``window`` tokens.  ``by`` adds grouping
-    columns (for example a shard) ahead of the family.
+    columns (for example a shard) ahead of the family.  Occurrences are
+    grouped on the two tokens and the pair is rendered once per distinct
+    term, not once per occurrence.
     """
     by = list(by or [])
     rows = term_rows(lines, window=window, numbers=numbers, line_col=line_col, keep=by)
-    rows = rows.select(*by, "family",
-                       term_key(F.col("family"), F.col("first_token"), F.col("second_token")).alias("term"))
-    return rows.groupBy(*by, "family", "term").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy(*by, "family", "first_token", "second_token").agg(F.count(F.lit(1)).alias("n"))
+    term = term_key(F.col("family"), F.col("first_token"), F.col("second_token"))
+    return counts.select(*by, "family", term.alias("term"), "n")
 
 
 def family_test(names: tuple[str, ...] | list[str], target: int | None = None) -> Column:
