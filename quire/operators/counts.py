@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.tokens import NUMBER, WORD, render_pair, token_array, token_kind
-from quire.operators.tokens import _check_kind, pair_rows, token_column
+from quire.operators.tokens import _check_kind, pair_structs, token_column
 
 FAMILY_WORD = "W"
 FAMILY_WORD_WORD = "PWW"
@@ -72,7 +72,8 @@ def pair_counts(lines: DataFrame, window: int = 2, first: str | None = None,
     """
     _check_kind(first)
     _check_kind(second)
-    rows = pair_rows(lines, window=window, numbers=numbers, line_col=line_col)
+    arr = lines.select(token_array(line_col, numbers).alias("_toks")).filter(F.size("_toks") > 1)
+    rows = arr.select(F.inline(pair_structs(F.col("_toks"), window)))
     if first is not None:
         rows = rows.filter(token_kind("first_token") == first)
     if second is not None:
@@ -106,15 +107,16 @@ def term_rows(lines: DataFrame, window: int = 2, numbers: str = "strict", line_c
               keep: list[str] | None = None) -> DataFrame:
     """Tagged occurrences ``(*keep, family, first_token, second_token)`` before counting.
 
-    Distance 0 pairs a token with itself and stands for the word alone.  Only
-    rows whose second token is a word are kept: single words, word-word pairs
-    and number-word pairs.
+    A word alone is ``(W, word, null)``; pairs keep both tokens.  Only single
+    words, word-word pairs and number-word pairs are kept.  Each line's
+    unigrams and pairs are one array expanded by a single generator.
     """
     keep = list(keep or [])
-    rows = pair_rows(lines, window=window, numbers=numbers, line_col=line_col, keep=keep,
-                     min_distance=0)
-    rows = rows.filter(token_kind("second_token") == WORD)
-    family_col = (F.when(F.col("distance") == 0, F.lit(FAMILY_WORD))
+    arr = lines.select(*keep, token_array(line_col, numbers).alias("_toks")).filter(F.size("_toks") > 0)
+    rows = arr.select(*keep, F.inline(pair_structs(F.col("_toks"), window, unigrams=True)))
+    single = F.col("second_token").isNull()
+    rows = rows.filter(F.when(single, token_kind("first_token")).otherwise(token_kind("second_token")) == WORD)
+    family_col = (F.when(single, F.lit(FAMILY_WORD))
                    .when(token_kind("first_token") == WORD, F.lit(FAMILY_WORD_WORD))
                    .otherwise(F.lit(FAMILY_NUMBER_WORD)))
     return rows.select(*keep, family_col.alias("family"), "first_token", "second_token")

@@ -62,6 +62,24 @@ def _shifted_pairs(tokens: Column, distance: Column) -> Column:
                         F.slice(tokens, distance + 1, m).alias("second_token"))
 
 
+def pair_structs(tokens: Column, window: int = 2, unigrams: bool = False) -> Column:
+    """All forward pairs of a token array as one array of ``(first_token, second_token)`` structs.
+
+    With ``unigrams`` each token also appears alone as ``(token, null)``
+    (``arrays_zip`` pads the empty side with nulls).  One array per line feeds
+    a single ``inline``, which keeps the whole expansion in generated code.
+    """
+    if window < 1:
+        raise ValueError(f"window must be at least 1, got {window}")
+    parts = []
+    if unigrams:
+        parts.append(F.arrays_zip(tokens.alias("first_token"),
+                                  F.array().cast("array<string>").alias("second_token")))
+    for d in range(1, window + 1):
+        parts.append(_shifted_pairs(tokens, F.lit(d)))
+    return F.concat(*parts) if len(parts) > 1 else parts[0]
+
+
 def pair_rows(lines: DataFrame, window: int = 2, numbers: str = "strict", line_col: str = "line",
               keep: Iterable[str] = (), min_distance: int = 1, with_pos: bool = False) -> DataFrame:
     """``(*keep, distance, [pos,] first_token, second_token)`` for distances ``min_distance..window``.
