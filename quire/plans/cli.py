@@ -5,11 +5,15 @@
     python -m quire.plans.cli stripes  --input CORPUS --output OUT
     python -m quire.plans.cli totals   --input CORPUS --output OUT
     python -m quire.plans.cli growth   --input LINES_TABLE --shards SHARDS_TABLE --output OUT
+    python -m quire.plans.cli summary  --input LINES_TABLE --shards SHARDS_TABLE --output OUT
+    python -m quire.plans.cli clean    --input LINES_TABLE --output OUT
 
 ``CORPUS`` is a folder tree (or comma-separated list) of text files, or with
 ``--format table`` a Parquet table of landed lines, cleaned of re-sent copies
-first.  Outputs fail if they exist.  The process exits with status 1 when the
-job fails.
+first.  ``growth`` writes one report file per step, ``summary`` the per-step
+row counts as a tab-separated table with a header, and ``clean`` the clean
+corpus as a Parquet table (a rerun replaces it).  Other outputs fail if they
+exist.  The process exits with status 1 when the job fails.
 """
 
 from __future__ import annotations
@@ -35,7 +39,7 @@ def _lines(spark: SparkSession, args) -> DataFrame:
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quire", description="Corpus statistics jobs on Spark.")
-    parser.add_argument("job", choices=["report", "counts", "stripes", "totals", "growth"])
+    parser.add_argument("job", choices=["report", "counts", "stripes", "totals", "growth", "summary", "clean"])
     parser.add_argument("--input", required=True)
     parser.add_argument("--output", required=True)
     parser.add_argument("--format", choices=["text", "table"], default="text")
@@ -51,7 +55,8 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
     if own:
         spark = build_session(args.master or "local[*]", app_name=f"quire-{args.job}")
     try:
-        lines = _lines(spark, args) if args.job != "growth" else None
+        stepped_jobs = ("growth", "summary")
+        lines = _lines(spark, args) if args.job not in stepped_jobs + ("clean",) else None
         if args.job == "report":
             report = R.frequency_report(lines, target=args.target, k=args.k, window=args.window,
                                         numbers=args.numbers)
@@ -65,13 +70,19 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
             sinks.write_stripes(C.stripes(lines, numbers=args.numbers), args.output)
         elif args.job == "totals":
             sinks.write_totals([C.line_count(lines), C.token_totals(lines, numbers=args.numbers)], args.output)
-        elif args.job == "growth":
+        elif args.job in stepped_jobs:
             if not args.shards:
-                parser.error("growth needs --shards")
-            stepped = G.with_steps(clean_corpus(spark.read.parquet(args.input)), spark.read.parquet(args.shards))
+                parser.error(f"{args.job} needs --shards")
+            shards = spark.read.parquet(args.shards)
+            stepped = G.with_steps(clean_corpus(spark.read.parquet(args.input)), shards)
             report = G.corpus_growth_report(stepped, target=args.target, k=args.k, window=args.window,
                                             numbers=args.numbers)
-            sinks.write_report_per_group(report, args.output, by="step")
+            if args.job == "growth":
+                sinks.write_report_per_group(report, args.output, by="step")
+            else:
+                sinks.write_tsv(G.growth_summary(stepped, shards, report), args.output, order=["step"])
+        elif args.job == "clean":
+            sinks.write_table(clean_corpus(spark.read.parquet(args.input)), args.output)
         return 0
     except Exception as exc:
         print(f"quire {args.job} failed: {exc}", file=sys.stderr)
