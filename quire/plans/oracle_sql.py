@@ -390,3 +390,20 @@ SELECT n1, n0, mean1, mean0,
        CASE WHEN n1 >= 2 AND n0 >= 2 AND (s1 / n1) ^ 2 / (n1 - 1) + (s0 / n0) ^ 2 / (n0 - 1) > 0
             THEN (s1 / n1 + s0 / n0) ^ 2 / ((s1 / n1) ^ 2 / (n1 - 1) + (s0 / n0) ^ 2 / (n0 - 1)) END AS df
 FROM g"""
+
+INCREMENTAL_TOKEN_COUNT_MERGE_SQL = PRELUDE + """,
+stepped_tokens AS (SELECT t.token, t.kind, s.step FROM typed t JOIN shards s USING (shard) WHERE s.step IS NOT NULL)
+SELECT token, kind, count(*) AS n, CAST(min(step) AS INTEGER) AS first_step FROM stepped_tokens GROUP BY ALL"""
+
+DIALECT_TASK_COUNT_COMPARISON_SQL = """
+WITH strict_report AS (""" + PRELUDE + """ SELECT task, rnk, term, n FROM report),
+extra_report AS (""" + _prelude(_SIGN_EXTRA) + """ SELECT task, rnk, term, n FROM report),
+tasks AS (SELECT unnest(['TASK1', 'TASK2', 'TASK3', 'TASK4']) AS task),
+a AS (SELECT task, count(*) AS c FROM strict_report GROUP BY task),
+b AS (SELECT task, count(*) AS c FROM extra_report GROUP BY task),
+only_one AS (
+  SELECT task FROM ((SELECT * FROM strict_report EXCEPT SELECT * FROM extra_report)
+                    UNION ALL (SELECT * FROM extra_report EXCEPT SELECT * FROM strict_report)))
+SELECT t.task, coalesce(a.c, 0) AS strict_rows, coalesce(b.c, 0) AS sign_extra_rows,
+       t.task NOT IN (SELECT task FROM only_one) AS same_rows
+FROM tasks t LEFT JOIN a USING (task) LEFT JOIN b USING (task)"""
