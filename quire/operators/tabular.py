@@ -31,6 +31,75 @@ def grouped_imputed_median(df: DataFrame, by: Sequence[str], col: str, fill: flo
                                F.count(F.lit(1)).alias(count_alias))
 
 
+def exact_median(df: DataFrame, by: Sequence[str], value: Column, alias: str = "median",
+                 count_alias: str = "rows", bins: int = 512, band_limit: int = 200_000,
+                 accuracy: int = 10_000, max_rounds: int = 30) -> DataFrame:
+    """Exact per-group median of ``value`` without holding a group in one task.
+
+    Each group's two middle ranks are first bracketed by a value band from a
+    mergeable quantile sketch.  While a band still holds more than
+    ``band_limit`` values, a distributed histogram of the band (``bins`` equal
+    widths) narrows it to the bins holding the middle ranks, using the exact
+    smallest and largest value of those bins as the new edges.  Only the final,
+    small band is ranked in a window.  Every round is a partial aggregate, so a
+    group holding a large share of all rows costs one row per task per bin.
+    An even count averages the two middle values; a null group key forms its
+    own group.  Returns ``(*by, <alias>, <count_alias>)``.
+    """
+    by = list(by)
+    key = F.to_json(F.struct(*[F.col(c) for c in by])) if by else F.lit("")
+    values = df.select(key.alias("_g"), value.cast("double").alias("_v"))
+    delta = min(2.0 / accuracy, 0.5)
+    sketch = F.percentile_approx("_v", [0.5 - delta, 0.5 + delta], accuracy)
+    groups = df.select(key.alias("_g"), *by).dropDuplicates(["_g"])
+    state = values.groupBy("_g").agg(
+        F.count(F.lit(1)).alias("_n"), sketch.alias("_q"), F.min("_v").alias("_min"), F.max("_v").alias("_max"))
+    state = state.select("_g", "_n", ((F.col("_n") + 1) / 2).cast("long").alias("_k1"),
+                         (F.col("_n") / 2 + 1).cast("long").alias("_k2"),
+                         F.col("_q")[0].alias("_lo"), F.col("_q")[1].alias("_hi"), "_min", "_max")
+
+    def measure(current: DataFrame) -> DataFrame:
+        joined = values.join(current.select("_g", "_lo", "_hi"), "_g")
+        counts = joined.groupBy("_g").agg(
+            F.count_if(F.col("_v") < F.col("_lo")).alias("_below"),
+            F.count_if((F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi"))).alias("_band"))
+        return current.drop("_below", "_band").join(counts, "_g")
+
+    state = measure(state)
+    covers = (F.col("_below") < F.col("_k1")) & (F.col("_below") + F.col("_band") >= F.col("_k2"))
+    state = state.select("_g", "_n", "_k1", "_k2", "_min", "_max",
+                         F.when(covers, F.col("_lo")).otherwise(F.col("_min")).alias("_lo"),
+                         F.when(covers, F.col("_hi")).otherwise(F.col("_max")).alias("_hi"))
+    state = measure(state).checkpoint()
+    for _ in range(max_rounds):
+        wide = state.filter((F.col("_band") > band_limit) & (F.col("_hi") > F.col("_lo")))
+        if wide.limit(1).count() == 0:
+            break
+        band = values.join(wide.select("_g", "_lo", "_hi"), "_g").filter(
+            (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+        width = (F.col("_hi") - F.col("_lo")) / bins
+        bin_of = F.least(F.floor((F.col("_v") - F.col("_lo")) / width), F.lit(bins - 1)).cast("int")
+        hist = band.groupBy("_g", bin_of.alias("_bin")).agg(
+            F.count(F.lit(1)).alias("_c"), F.min("_v").alias("_bmin"), F.max("_v").alias("_bmax"))
+        order = Window.partitionBy("_g").orderBy("_bin").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        hist = hist.join(wide.select("_g", "_below", "_k1", "_k2"), "_g").withColumn(
+            "_upto", F.col("_below") + F.sum("_c").over(order))
+        hist = hist.withColumn("_before", F.col("_upto") - F.col("_c"))
+        chosen = hist.filter((F.col("_upto") >= F.col("_k1")) & (F.col("_before") < F.col("_k2")))
+        narrowed = chosen.groupBy("_g").agg(F.min("_bmin").alias("_nlo"), F.max("_bmax").alias("_nhi"))
+        merged = state.join(narrowed, "_g", "left").select(
+            "_g", "_n", "_k1", "_k2", "_min", "_max",
+            F.coalesce("_nlo", "_lo").alias("_lo"), F.coalesce("_nhi", "_hi").alias("_hi"))
+        state = measure(merged).checkpoint()
+    band = values.join(state.select("_g", "_lo", "_hi", "_below", "_k1", "_k2"), "_g").filter(
+        (F.col("_v") >= F.col("_lo")) & (F.col("_v") <= F.col("_hi")))
+    ranked = band.withColumn("_rank", F.col("_below") + F.row_number().over(Window.partitionBy("_g").orderBy("_v")))
+    middle = ranked.filter((F.col("_rank") == F.col("_k1")) | (F.col("_rank") == F.col("_k2")))
+    medians = middle.groupBy("_g").agg(F.avg("_v").alias(alias))
+    out = groups.join(medians, "_g").join(state.select("_g", F.col("_n").alias(count_alias)), "_g")
+    return out.select(*by, alias, count_alias)
+
+
 def imputed_median_udaf(fill: float = DEFAULT_FILL):
     """The imputed median as a vectorised grouped aggregate (``Series -> float``).
 

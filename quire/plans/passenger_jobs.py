@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.functions.stats import DEFAULT_FILL
+from quire.functions.stats import DEFAULT_FILL, imputed
 from quire.operators import tabular as TB
 from quire.operators.merge import latest_by_key, upsert_latest
 from quire.plans.tables import load
@@ -101,11 +101,13 @@ def fare_hypothesis_verdict(spark: SparkSession, data_dir: str, max_ratio: float
 def imputed_median_by_segment(customer: DataFrame, fill: float = DEFAULT_FILL) -> DataFrame:
     """``(c_mktsegment, median_value, rows)``: the imputed median balance per market segment.
 
-    Applies the reusable imputed-median aggregate to a grouped table; a null
-    segment forms its own group and repeated keys each contribute.
+    Balances have nearly as many distinct values as rows, so the exact median
+    is found by band narrowing (:func:`quire.operators.tabular.exact_median`)
+    rather than by holding every distinct value of a segment in one buffer.
+    A null segment forms its own group and repeated keys each contribute.
     """
-    return TB.grouped_imputed_median(customer, ["c_mktsegment"], "c_acctbal", fill,
-                                     alias="median_value", count_alias="rows")
+    return TB.exact_median(customer, ["c_mktsegment"], imputed("c_acctbal", fill),
+                           alias="median_value", count_alias="rows")
 
 
 def median_by_segment_udaf(customer: DataFrame, fill: float = DEFAULT_FILL) -> DataFrame:

@@ -125,3 +125,27 @@ def test_data_folder_medians(spark, sf001):
     assert os.path.exists(os.path.join(sf001, "passengers.parquet"))
     whole = P.median_age(spark, sf001).first().median_age
     assert whole is not None
+
+
+@pytest.mark.parametrize("band_limit", [3, 200_000])
+def test_exact_median_by_band_narrowing(spark, band_limit):
+    import random
+    from pyspark.sql import functions as F
+    from quire.functions.stats import imputed
+    rng = random.Random(9)
+    rows = [(rng.choice(["x", "y", None]), rng.choice([None, float("nan"), rng.uniform(-1e4, 1e4), 5.0]))
+            for _ in range(2001)]
+    rows += [("z", 7.0)] * 40
+    df = spark.createDataFrame(rows, "g string, v double")
+    got = {r.g: (r.median, r.rows) for r in
+           TB.exact_median(df, ["g"], imputed("v"), band_limit=band_limit, bins=8).collect()}
+    builtin = {r.g: r.median for r in TB.grouped_imputed_median(df, ["g"], "v").collect()}
+    udaf = TB.imputed_median_udaf()
+    vectorised = {r.g: r.m for r in df.groupBy("g").agg(udaf(F.col("v")).alias("m")).collect()}
+    for g in ("x", "y", None, "z"):
+        vals = sorted(23.0 if v is None or math.isnan(v) else v for k, v in rows if k == g)
+        n = len(vals)
+        expected = vals[n // 2] if n % 2 else (vals[n // 2 - 1] + vals[n // 2]) / 2
+        assert got[g][0] == pytest.approx(expected) and got[g][1] == n
+        assert builtin[g] == pytest.approx(expected)
+        assert vectorised[g] == pytest.approx(expected)
