@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.functions.tokens import NUMBER, WORD, render_pair, token_array, token_kind
-from quire.operators.tokens import _check_kind, pair_structs, token_column
+from quire.operators.tokens import _check_kind, _shifted_pairs, pair_structs, token_column
 
 FAMILY_WORD = "W"
 FAMILY_WORD_WORD = "PWW"
@@ -246,3 +246,45 @@ def word_pair_pmi(pairs: DataFrame, words: DataFrame, min_count: int = 5) -> Dat
     pmi = F.ln((F.col("n") / total_pairs)
                / ((F.col("_ca") / total_words) * (F.col("_cb") / total_words)))
     return joined.select("first_token", "second_token", "n", pmi.alias("pmi"))
+
+
+def pair_distance_profile(lines: DataFrame, window: int = 2, numbers: str = "strict",
+                          line_col: str = "line") -> DataFrame:
+    """How much each extra distance adds to the word-word and number-word pair counts.
+
+    One row per family (``PWW`` word-then-word, ``PNW`` number-then-word) and
+    distance ``1..window``: ``pairs`` (occurrences at that distance),
+    ``distinct_pairs`` (distinct ordered pairs seen at that distance) and
+    ``new_pairs`` (distinct pairs whose smallest distance is this one, i.e.
+    that no shorter distance already produced).  Pairing happens before the
+    kind filter, as in the report.
+
+    One shuffle on the pair key keeps a per-distance count for each pair (a
+    partial aggregate, so a hot pair costs one row per task); the profile is
+    then a second, tiny aggregate over ``2 * window`` groups.
+    """
+    if window < 1:
+        raise ValueError(f"window must be at least 1, got {window}")
+    arr = lines.select(token_array(line_col, numbers).alias("_toks")).filter(F.size("_toks") > 1)
+    def tagged(d: int) -> Column:
+        return F.transform(_shifted_pairs(F.col("_toks"), F.lit(d)), lambda p: F.struct(
+            F.lit(d).alias("distance"), p["first_token"].alias("first_token"),
+            p["second_token"].alias("second_token")))
+
+    by_distance = [tagged(d) for d in range(1, window + 1)]
+    rows = arr.select(F.inline(F.concat(*by_distance) if window > 1 else by_distance[0]))
+    rows = rows.filter(token_kind("second_token") == WORD)
+    family_col = F.when(token_kind("first_token") == WORD, F.lit(FAMILY_WORD_WORD)).otherwise(
+        F.lit(FAMILY_NUMBER_WORD))
+    per_pair = rows.groupBy(family_col.alias("family"), "first_token", "second_token").agg(
+        *[F.count_if(F.col("distance") == d).alias(f"_n{d}") for d in range(1, window + 1)])
+    nearest = F.coalesce(*[F.when(F.col(f"_n{d}") > 0, F.lit(d)) for d in range(1, window + 1)])
+    per_distance = per_pair.select("family", F.inline(F.array(*[
+        F.struct(F.lit(d).alias("distance"), F.col(f"_n{d}").alias("n"), (nearest == d).alias("new"))
+        for d in range(1, window + 1)])))
+    profile = per_distance.groupBy("family", "distance").agg(
+        F.sum("n").cast("long").alias("pairs"),
+        F.count_if(F.col("n") > 0).cast("long").alias("distinct_pairs"),
+        F.count_if("new").cast("long").alias("new_pairs"))
+    return profile.select("family", F.col("distance").cast("int").alias("distance"),
+                          "pairs", "distinct_pairs", "new_pairs")

@@ -162,3 +162,37 @@ def top_word_rank_changes(stepped_lines: DataFrame, k: int = 100, numbers: str =
     earlier = top.select(F.col("step").alias("_prev"), "token", F.col("rnk").alias("prev_rnk"))
     out = top.join(F.broadcast(previous), "step").join(earlier, ["_prev", "token"], "left")
     return out.select("step", "token", "rnk", "n", "prev_rnk")
+
+
+def report_stability(stepped_lines: DataFrame, report: DataFrame) -> DataFrame:
+    """Per output step and task, how the report's rows changed since the previous step.
+
+    ``report`` is :func:`corpus_growth_report` over ``stepped_lines``.  One row
+    per output step and each of the four tasks: ``report_rows`` (rows at this
+    step), ``unchanged`` (terms listed at the previous step too, with the same
+    count), ``recounted`` (listed at both steps, count changed), ``entered``
+    (not listed at the previous step; every row at the first step) and
+    ``left`` (listed at the previous step, gone now).
+
+    Each step's report is matched to the previous output step's by a full
+    outer join on ``(step, task, term)``; the report is bounded by the number
+    of steps times the report size, and the step table is broadcast.
+    """
+    steps = output_steps(stepped_lines)
+    ordered = steps.select("step", F.lag("step").over(Window.orderBy("step")).alias("_prev"))
+    now = report.select("step", "task", "term", "n")
+    following = ordered.filter(F.col("_prev").isNotNull()).select(F.col("step").alias("_next"), "_prev")
+    before = report.join(F.broadcast(following), F.col("step") == F.col("_prev")).select(
+        F.col("_next").alias("step"), "task", "term", F.col("n").alias("_pn"))
+    matched = now.join(before, ["step", "task", "term"], "full")
+    changes = matched.groupBy("step", "task").agg(
+        F.count("n").alias("report_rows"),
+        F.count_if(F.col("n") == F.col("_pn")).alias("unchanged"),
+        F.count_if(F.col("n") != F.col("_pn")).alias("recounted"),
+        F.count_if(F.col("n").isNotNull() & F.col("_pn").isNull()).alias("entered"),
+        F.count_if(F.col("n").isNull() & F.col("_pn").isNotNull()).alias("left"))
+    grid = steps.select("step", F.explode(F.array(*[F.lit(t) for t in (TASK1, TASK2, TASK3, TASK4)])).alias("task"))
+    out = grid.join(changes, ["step", "task"], "left")
+    counts = ["report_rows", "unchanged", "recounted", "entered", "left"]
+    return out.select(F.col("step").cast("int").alias("step"), "task",
+                      *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in counts])

@@ -37,6 +37,14 @@ def growth_summary(spark: SparkSession, data_dir: str, target: int = DEFAULT_TAR
     return G.growth_summary(lines, load(spark, data_dir, "shards"), report)
 
 
+def report_stability(spark: SparkSession, data_dir: str, target: int = DEFAULT_TARGET,
+                     k: int = DEFAULT_K, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """Per growth step and task: report rows kept, recounted, entered and left since the last step."""
+    lines = stepped_corpus(spark, data_dir)
+    report = G.corpus_growth_report(lines, target=target, k=k, window=window)
+    return G.report_stability(lines, report)
+
+
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Occurrences, distinct and new words and numbers per cumulative step."""
     return G.vocabulary_growth(stepped_corpus(spark, data_dir))

@@ -103,6 +103,18 @@ WORD_PAIR_COUNTS_SQL = PRELUDE + "SELECT term, n FROM pww"
 
 NUMBER_WORD_PAIR_COUNTS_SQL = PRELUDE + "SELECT term, n FROM pnw"
 
+PAIR_DISTANCE_PROFILE_SQL = PRELUDE + """,
+kept AS (SELECT CASE WHEN first_kind = 'WORD' THEN 'PWW' ELSE 'PNW' END AS family,
+                first_token, second_token, distance FROM typed_pairs WHERE second_kind = 'WORD'),
+per_pair AS (SELECT *, min(distance) OVER (PARTITION BY family, first_token, second_token) AS nearest
+             FROM (SELECT family, first_token, second_token, distance, count(*) AS n FROM kept GROUP BY ALL)),
+families AS (SELECT DISTINCT family FROM kept),
+grid AS (SELECT family, CAST(d AS INTEGER) AS distance FROM families, range(1, 3) AS g(d))
+SELECT g.family, g.distance, coalesce(sum(p.n), 0) AS pairs, count(p.n) AS distinct_pairs,
+       count(*) FILTER (WHERE p.nearest = p.distance) AS new_pairs
+FROM grid g LEFT JOIN per_pair p ON p.family = g.family AND p.distance = g.distance
+GROUP BY ALL"""
+
 TERM_COUNTS_SQL = PRELUDE + """
 SELECT 'W' AS family, token AS term, n FROM word_counts
 UNION ALL SELECT 'PWW', term, n FROM pww
@@ -234,6 +246,25 @@ SELECT CAST(st.step AS INTEGER) AS step, l.label, f.files,
        coalesce(t.task1, 0) + coalesce(t.task2, 0) + coalesce(t.task3, 0) + coalesce(t.task4, 0) AS total_lines
 FROM steps st JOIN labels l USING (step) JOIN files f USING (step) LEFT JOIN tasks t USING (step)"""
 
+REPORT_STABILITY_SQL = _GROWTH + """,
+ordered AS (SELECT step, lag(step) OVER (ORDER BY step) AS prev FROM steps),
+grid AS (SELECT step, unnest(['TASK1', 'TASK2', 'TASK3', 'TASK4']) AS task FROM steps),
+matched AS (
+  SELECT coalesce(c.step, p.next_step) AS step, coalesce(c.task, p.task) AS task, c.n, p.n AS pn
+  FROM (SELECT step, task, term, n FROM growth) c
+  FULL JOIN (SELECT o.step AS next_step, g.task, g.term, g.n FROM growth g JOIN ordered o ON o.prev = g.step) p
+    ON c.step = p.next_step AND c.task = p.task AND c.term = p.term),
+changes AS (
+  SELECT step, task, count(n) AS report_rows, count(*) FILTER (WHERE n = pn) AS unchanged,
+         count(*) FILTER (WHERE n <> pn) AS recounted,
+         count(*) FILTER (WHERE n IS NOT NULL AND pn IS NULL) AS entered,
+         count(*) FILTER (WHERE n IS NULL AND pn IS NOT NULL) AS "left"
+  FROM matched GROUP BY ALL)
+SELECT CAST(g.step AS INTEGER) AS step, g.task, coalesce(report_rows, 0) AS report_rows,
+       coalesce(unchanged, 0) AS unchanged, coalesce(recounted, 0) AS recounted,
+       coalesce(entered, 0) AS entered, coalesce("left", 0) AS "left"
+FROM grid g LEFT JOIN changes c USING (step, task)"""
+
 VOCABULARY_GROWTH_SQL = _STEPS + """,
 per AS (SELECT at_step AS step, count(*) FILTER (WHERE kind = 'WORD') AS word_tokens,
                count(*) FILTER (WHERE kind = 'NUMBER') AS number_tokens,

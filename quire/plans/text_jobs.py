@@ -99,6 +99,11 @@ def number_word_pair_counts(spark: SparkSession, data_dir: str, window: int = DE
     return C.number_word_pair_counts(corpus(spark, data_dir), window=window)
 
 
+def pair_distance_profile(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
+    """``(family, distance, pairs, distinct_pairs, new_pairs)``: what each pair distance adds."""
+    return C.pair_distance_profile(corpus(spark, data_dir), window=window)
+
+
 def term_counts(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW) -> DataFrame:
     """``(family, term, n)``: words, word-word and number-word pairs in one pass."""
     return C.term_counts(corpus(spark, data_dir), window=window)

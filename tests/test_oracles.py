@@ -15,6 +15,7 @@ JOBS = {
         "corpus_lines", "corpus_line_totals", "corpus_token_totals", "line_preview", "split_document_lines",
         "typed_tokens", "typed_token_preview", "token_counts", "word_counts", "token_counts_by_shard",
         "forward_pairs", "adjacent_pair_counts", "word_pair_counts", "number_word_pair_counts", "term_counts",
+        "pair_distance_profile",
         "words_with_target_count", "word_pairs_with_target_count", "top_words", "top_number_word_pairs",
         "frequency_report", "frequency_report_sign_extra", "report_task_counts", "frequency_report_per_shard",
         "stripes_long_form", "stripe_top_neighbors", "pair_relative_frequency", "word_pair_pmi",
@@ -23,7 +24,7 @@ JOBS = {
         "corpus_growth_report", "growth_summary", "vocabulary_growth", "target_match_churn",
         "top_word_rank_changes", "late_file_report", "redelivered_files", "orphan_line_check",
         "latest_article_revisions", "article_token_totals", "top_words_per_article", "doc_headers_from_lines",
-        "shard_sizes", "incremental_token_count_merge")},
+        "shard_sizes", "incremental_token_count_merge", "report_stability")},
     **{name: getattr(passenger_jobs, name) for name in (
         "latest_passenger_records", "passenger_preview", "median_age", "median_age_by_voyage",
         "above_median_passengers", "older_than_voyage_median", "fare_by_survival", "fare_by_survival_and_class",

@@ -124,3 +124,39 @@ def test_top_k_prefix_property(corpus):
     small = [tuple(r) for r in R.top_words(C.word_counts(corpus), k=2).collect()]
     large = [tuple(r) for r in R.top_words(C.word_counts(corpus), k=4).collect()]
     assert large[:2] == small
+
+
+def test_pair_distance_profile(corpus):
+    got = {(r.family, r.distance): (r.pairs, r.distinct_pairs, r.new_pairs)
+           for r in C.pair_distance_profile(corpus).collect()}
+    assert got == {("PWW", 1): (6, 4, 4), ("PWW", 2): (3, 3, 2),
+                   ("PNW", 1): (2, 1, 1), ("PNW", 2): (2, 1, 1)}
+
+
+def test_pair_distance_profile_agrees_with_pooled_counts(corpus):
+    profile = C.pair_distance_profile(corpus, window=3).collect()
+    for family, pooled in (("PWW", C.word_pair_counts(corpus, window=3)),
+                           ("PNW", C.number_word_pair_counts(corpus, window=3))):
+        rows = [r for r in profile if r.family == family]
+        assert sum(r.pairs for r in rows) == sum(r.n for r in pooled.collect())
+        assert sum(r.new_pairs for r in rows) == pooled.count()
+
+
+def test_report_stability_matches_prefix_reports(corpus, shards):
+    stepped = G.with_steps(corpus, shards)
+    report = G.corpus_growth_report(stepped, target=3, k=2)
+    got = {(r.step, r.task): tuple(r)[2:] for r in G.report_stability(stepped, report).collect()}
+    expected, previous = {}, {}
+    for step in (1, 2, 3):
+        rows = R.frequency_report(stepped.filter(F.col("step") <= step), target=3, k=2).collect()
+        for task in R.TASKS:
+            now = {r.term: r.n for r in rows if r.task == task}
+            before = previous.get(task, {})
+            expected[(step, task)] = (
+                len(now),
+                sum(1 for t, n in now.items() if before.get(t) == n),
+                sum(1 for t, n in now.items() if t in before and before[t] != n),
+                sum(1 for t in now if t not in before),
+                sum(1 for t in before if t not in now))
+            previous[task] = now
+    assert got == expected
