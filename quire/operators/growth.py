@@ -121,6 +121,33 @@ def vocabulary_growth(stepped_lines: DataFrame, numbers: str = "strict") -> Data
                       F.coalesce(F.col("_nw"), zero).cast("long").alias("new_words"))
 
 
+def shard_vocabulary_overlap(stepped_lines: DataFrame, numbers: str = "strict") -> DataFrame:
+    """How much of each shard's vocabulary earlier shards already had.
+
+    One row per output step: ``(step, shard, distinct_words, seen_before,
+    new_words, seen_share)``, where ``distinct_words`` counts the shard's own
+    distinct words, ``seen_before`` those that occur in a shard of an earlier
+    step, ``new_words`` the rest and ``seen_share`` is ``seen_before /
+    distinct_words`` (null for a shard without words).  A share near one means
+    the growing corpus has stopped adding vocabulary.
+
+    Words are counted per ``(step, token)`` first (a partial aggregate), and
+    each word's first step is a window over its few step rows.
+    """
+    shard_of = stepped_lines.select("step", "shard").distinct()
+    words = token_counts_by(stepped_lines, by=["step"], numbers=numbers).filter(F.col("kind") == WORD)
+    first = words.select("step", F.min("step").over(Window.partitionBy("token")).alias("_first"))
+    per_step = first.groupBy("step").agg(F.count(F.lit(1)).alias("_d"),
+                                         F.count_if(F.col("_first") < F.col("step")).alias("_seen"))
+    zero = F.lit(0).cast("long")
+    out = shard_of.join(per_step, "step", "left")
+    d = F.coalesce(F.col("_d"), zero)
+    seen = F.coalesce(F.col("_seen"), zero)
+    return out.select(F.col("step").cast("int").alias("step"), "shard", d.cast("long").alias("distinct_words"),
+                      seen.cast("long").alias("seen_before"), (d - seen).cast("long").alias("new_words"),
+                      F.when(d > 0, seen / d).alias("seen_share"))
+
+
 def running_word_counts(stepped_lines: DataFrame, numbers: str = "strict") -> DataFrame:
     """``(token, step, n, next_step)``: running word counts at each step a word occurs."""
     counts = token_counts_by(stepped_lines, by=["step"], numbers=numbers).filter(F.col("kind") == WORD)

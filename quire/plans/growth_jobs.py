@@ -50,6 +50,11 @@ def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return G.vocabulary_growth(stepped_corpus(spark, data_dir))
 
 
+def shard_vocabulary_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per shard in growth order: its distinct words, and how many earlier shards already had."""
+    return G.shard_vocabulary_overlap(stepped_corpus(spark, data_dir))
+
+
 def target_match_churn(spark: SparkSession, data_dir: str, target: int = DEFAULT_TARGET) -> DataFrame:
     """Words entering or leaving the exact-target set as the corpus grows."""
     return G.target_match_churn(stepped_corpus(spark, data_dir), target=target)

@@ -282,6 +282,21 @@ SELECT CAST(st.step AS INTEGER) AS step, coalesce(p.word_tokens, 0) AS word_toke
        coalesce(p.distinct_numbers, 0) AS distinct_numbers, coalesce(n.new_words, 0) AS new_words
 FROM steps st LEFT JOIN per p USING (step) LEFT JOIN new n USING (step)"""
 
+SHARD_VOCABULARY_OVERLAP_SQL = _STEPS + """,
+own AS (SELECT DISTINCT l.step, t.token FROM stepped l, LATERAL (
+          SELECT unnest(list_filter(
+            regexp_split_to_array(lower(replace(coalesce(l.line, ''), 'İ', 'i' || chr(775))), '[^a-z0-9.-]+'),
+            lambda t: regexp_full_match(t, '""" + _STRICT + """'))) AS token) t
+        WHERE NOT regexp_matches(t.token, '[0-9.]')),
+firsts AS (SELECT token, min(step) AS first_step FROM own GROUP BY token),
+per AS (SELECT o.step, count(*) AS d, count(*) FILTER (WHERE f.first_step < o.step) AS seen
+        FROM own o JOIN firsts f USING (token) GROUP BY o.step),
+shard_of AS (SELECT DISTINCT step, shard FROM stepped)
+SELECT CAST(s.step AS INTEGER) AS step, s.shard, coalesce(p.d, 0) AS distinct_words,
+       coalesce(p.seen, 0) AS seen_before, coalesce(p.d, 0) - coalesce(p.seen, 0) AS new_words,
+       CASE WHEN coalesce(p.d, 0) > 0 THEN p.seen / p.d END AS seen_share
+FROM shard_of s LEFT JOIN per p USING (step)"""
+
 TARGET_MATCH_CHURN_SQL = _STEPS + """,
 ordered AS (SELECT step, lag(step) OVER (ORDER BY step) AS prev FROM steps),
 hit AS (SELECT step, token, n FROM cum_words WHERE n = 1000)

@@ -24,7 +24,8 @@ JOBS = {
         "corpus_growth_report", "growth_summary", "vocabulary_growth", "target_match_churn",
         "top_word_rank_changes", "late_file_report", "redelivered_files", "orphan_line_check",
         "latest_article_revisions", "article_token_totals", "top_words_per_article", "doc_headers_from_lines",
-        "shard_sizes", "incremental_token_count_merge", "report_stability")},
+        "shard_sizes", "incremental_token_count_merge", "report_stability",
+        "shard_vocabulary_overlap")},
     **{name: getattr(passenger_jobs, name) for name in (
         "latest_passenger_records", "passenger_preview", "median_age", "median_age_by_voyage",
         "above_median_passengers", "older_than_voyage_median", "fare_by_survival", "fare_by_survival_and_class",

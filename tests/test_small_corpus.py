@@ -160,3 +160,11 @@ def test_report_stability_matches_prefix_reports(corpus, shards):
                 sum(1 for t in before if t not in now))
             previous[task] = now
     assert got == expected
+
+
+def test_shard_vocabulary_overlap(corpus, shards):
+    stepped = G.with_steps(corpus, shards)
+    got = {r.step: tuple(r)[1:] for r in G.shard_vocabulary_overlap(stepped).collect()}
+    assert got == {1: ("AA", 3, 0, 3, 0.0), 2: ("AB", 1, 0, 1, 0.0), 3: ("AC", 1, 1, 0, 1.0)}
+    new = {r.step: r.new_words for r in G.vocabulary_growth(stepped).collect()}
+    assert new == {step: row[3] for step, row in got.items()}
