@@ -8,11 +8,12 @@ landed files never count twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators import counts as C
 from quire.operators import report as R
+from quire.operators.tabular import ranked_head
 from quire.operators.tokens import forward_pairs as _forward_pairs
 from quire.operators.tokens import typed_tokens as _typed_tokens
 from quire.plans.tables import corpus, load
@@ -41,9 +42,7 @@ def corpus_token_totals(spark: SparkSession, data_dir: str, numbers: str = "stri
 def line_preview(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
     """The first ``n`` lines in file order (path, then line number), numbered from one."""
     lines = corpus(spark, data_dir).select("path", "line_no", "line")
-    first = lines.orderBy("path", "line_no").limit(n)
-    order = Window.orderBy("path", "line_no")
-    return first.select(F.row_number().over(order).cast("int").alias("rnk"), "path", "line_no", "line")
+    return ranked_head(lines, ["path", "line_no"], n, ["path", "line_no", "line"])
 
 
 def split_document_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,9 +58,7 @@ def typed_tokens(spark: SparkSession, data_dir: str, numbers: str = "strict") ->
 def typed_token_preview(spark: SparkSession, data_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` typed tokens in reading order (path, line, position)."""
     toks = _typed_tokens(corpus(spark, data_dir))
-    first = toks.orderBy("path", "line_no", "pos").limit(n)
-    order = Window.orderBy("path", "line_no", "pos")
-    return first.select(F.row_number().over(order).cast("int").alias("rnk"), "token", "kind")
+    return ranked_head(toks, ["path", "line_no", "pos"], n, ["token", "kind"])
 
 
 def token_counts(spark: SparkSession, data_dir: str, numbers: str = "strict") -> DataFrame:
