@@ -36,21 +36,11 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     checkpointed; rounds stop when no value moves by more than ``tol``
     relative, and one final aggregate normalises the scores.
     """
-    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
-    links = (edges.join(out_weight, "src")
-             .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_out")).alias("p")).checkpoint())
-    base = nodes.select("node", F.lit(0.0).alias("_in")).checkpoint()
-    x = nodes.select("node", F.lit(1.0).alias("x")).checkpoint()
-
-    def step(current: DataFrame) -> DataFrame:
-        flow = links.join(current.select(F.col("node").alias("src"), "x"), "src").select(
-            F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("_in"))
-        return flow.unionByName(base).groupBy("node").agg((F.lit(1.0) + F.sum("_in")).alias("x"))
-
+    links, base, x = _walk_tables(nodes, edges, damping)
     for _ in range(max_rounds):
         nxt = x
         for _ in range(steps_per_round):
-            nxt = step(nxt)
+            nxt = _walk_step(links, base, nxt)
         nxt = nxt.checkpoint()
         moved = (nxt.join(x.select("node", F.col("x").alias("_prev")), "node")
                  .agg(F.max(F.abs(F.col("x") - F.col("_prev")) / F.col("_prev"))).first()[0])
@@ -61,6 +51,37 @@ def pagerank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tol: flo
     return x.select("node", (F.col("x") / total).alias("score"))
 
 
+def _walk_tables(nodes: DataFrame, edges: DataFrame, damping: float):
+    """Checkpointed ``links (src, dst, p)``, ``base (node, _in)`` and start scores ``(node, x)``.
+
+    The transition table is checkpointed once and then hash-partitioned by
+    source with the same fixed partition count as the per-step aggregate: the
+    steps of one job share that single exchange (exchange reuse), the scores
+    arrive from the previous step already partitioned by node, and per step
+    only the partially aggregated flow into each target node is shuffled.
+    """
+    parts = _step_partitions(edges)
+    out_weight = edges.groupBy("src").agg(F.sum("w").alias("_out"))
+    links = (edges.join(out_weight, "src")
+             .select("src", "dst", (F.lit(damping) * F.col("w") / F.col("_out")).alias("p"))
+             .checkpoint().repartition(parts, "src"))
+    base = nodes.select("node", F.lit(0.0).alias("_in")).checkpoint()
+    x = nodes.select("node", F.lit(1.0).alias("x")).checkpoint()
+    return links, base, x
+
+
+def _step_partitions(df: DataFrame) -> int:
+    """The partition count of the per-step aggregate's shuffle."""
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def _walk_step(links: DataFrame, base: DataFrame, current: DataFrame) -> DataFrame:
+    """One step ``x <- 1 + P^T x`` (damping folded into ``p``); every node keeps a row."""
+    flow = links.join(current.select(F.col("node").alias("src"), "x"), "src").select(
+        F.col("dst").alias("node"), (F.col("x") * F.col("p")).alias("_in"))
+    return flow.unionByName(base).groupBy("node").agg((F.lit(1.0) + F.sum("_in")).alias("x"))
+
+
 def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
     """``(node, component, size)``: each node labelled with the smallest node of its component.
 

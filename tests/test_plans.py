@@ -40,3 +40,28 @@ def test_scan_reads_only_needed_columns(spark, sf001):
 def test_median_is_a_builtin_aggregate(spark, sf001):
     plan = passenger_jobs.median_age(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "ArrowEvalPython" not in plan and "AggregateInPandas" not in plan
+
+
+def test_pagerank_steps_reuse_the_edge_exchange(spark):
+    from quire.operators.graph import _walk_step, _walk_tables
+
+    nodes = spark.createDataFrame([(t,) for t in "abcde"], "node string")
+    edges = spark.createDataFrame([("a", "b", 2), ("b", "a", 2), ("b", "c", 1), ("c", "b", 1), ("d", "a", 3)],
+                                  "src string, dst string, w long")
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links, base, x = _walk_tables(nodes, edges, 0.85)
+        steps = x
+        for _ in range(4):
+            steps = _walk_step(links, base, steps)
+        plan = _executed(steps)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    lines = plan.split("\n")
+    flow = [line for line in lines if "Exchange hashpartitioning(node" in line and "Reused" not in line]
+    start = [line for line in lines if "Exchange hashpartitioning(src" in line and "ENSURE_REQUIREMENTS" in line]
+    edge_reads = [line for line in lines if "REPARTITION_BY_NUM" in line and "Reused" not in line]
+    assert len(flow) == 4       # one shuffle of partially aggregated flow per step
+    assert len(start) == 1      # only the checkpointed start scores are moved to the edge layout
+    assert len(edge_reads) <= 2  # the edge table is partitioned at most twice for all four steps
