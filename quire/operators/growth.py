@@ -21,6 +21,7 @@ from quire.functions.tokens import NUMBER, WORD
 from quire.operators.counts import (FAMILY_NUMBER_WORD, FAMILY_WORD, FAMILY_WORD_WORD,
                                     family_test, term_counts, token_counts_by)
 from quire.operators.report import TASK1, TASK2, TASK3, TASK4, report_task_counts
+from quire.operators.tabular import ordered_row_number
 
 
 def with_steps(lines: DataFrame, shards: DataFrame) -> DataFrame:
@@ -64,10 +65,9 @@ def corpus_growth_report(stepped_lines: DataFrame, target: int = 1000, k: int =
     running = growth_term_counts(stepped_lines, window=window, numbers=numbers)
     matches = running.filter(family_test([FAMILY_WORD, FAMILY_WORD_WORD], target))
     matches = _carry_forward(matches, steps)
-    exact_order = Window.partitionBy("step", "family").orderBy(F.col("term").asc())
-    exact = matches.select(
+    exact = ordered_row_number(matches, ["term"], ["step", "family"]).select(
         "step", F.when(F.col("family") == FAMILY_WORD, F.lit(TASK1)).otherwise(F.lit(TASK2)).alias("task"),
-        F.row_number().over(exact_order).cast("int").alias("rnk"), "term", "n")
+        "rnk", "term", "n")
     candidates = _carry_forward(running.filter(family_test([FAMILY_WORD, FAMILY_NUMBER_WORD])), steps)
     top_order = Window.partitionBy("step", "family").orderBy(F.col("n").desc(), F.col("term").asc())
     ranked = candidates.withColumn("rnk", F.row_number().over(top_order)).filter(F.col("rnk") <= k)

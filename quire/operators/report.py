@@ -7,7 +7,8 @@
   rendered pair string (so ``2011.:census`` precedes ``2011:census``).
 
 All four come from one :func:`~quire.operators.counts.term_counts` table: one
-scan, one shuffle.  Exact-count matches are numbered after the filter; top-k
+scan, one shuffle.  Exact-count matches are numbered after the filter by
+ordered slices (:func:`~quire.operators.tabular.ordered_row_number`); top-k
 ranks are a row-number filter that Spark turns into a per-task group limit
 before the shuffle, so no task ever holds a whole family.  ``by`` columns (a
 shard or a growth step) make every step of this per group.
@@ -20,6 +21,7 @@ from pyspark.sql import functions as F
 
 from quire.operators.counts import (FAMILY_NUMBER_WORD, FAMILY_WORD, FAMILY_WORD_WORD,
                                     family_test, term_counts)
+from quire.operators.tabular import ordered_row_number
 
 TASK1, TASK2, TASK3, TASK4 = "TASK1", "TASK2", "TASK3", "TASK4"
 TASKS = (TASK1, TASK2, TASK3, TASK4)
@@ -30,9 +32,7 @@ def exact_count(counts: DataFrame, key: str, target: int, by: list[str] | None =
     """``(*by, rnk, key, n)``: rows whose ``n`` equals ``target``, numbered in key order."""
     by = list(by or [])
     matches = counts.filter(F.col("n") == target)
-    order = Window.partitionBy(*by).orderBy(F.col(key).asc()) if by else Window.orderBy(F.col(key).asc())
-    ranked = matches.withColumn("rnk", F.row_number().over(order).cast("int"))
-    return ranked.select(*by, "rnk", key, "n")
+    return ordered_row_number(matches, [key], by).select(*by, "rnk", key, "n")
 
 
 def top_k(counts: DataFrame, key: str, k: int, by: list[str] | None = None) -> DataFrame:
@@ -78,10 +78,9 @@ def report_from_term_counts(counts: DataFrame, target: int = 1000, k: int = 100,
     """
     by = list(by or [])
     matches = counts.filter(family_test([FAMILY_WORD, FAMILY_WORD_WORD], target))
-    exact_order = Window.partitionBy(*by, "family").orderBy(F.col("term").asc())
-    exact = matches.select(
+    exact = ordered_row_number(matches, ["term"], [*by, "family"]).select(
         *by, F.when(F.col("family") == FAMILY_WORD, F.lit(TASK1)).otherwise(F.lit(TASK2)).alias("task"),
-        F.row_number().over(exact_order).cast("int").alias("rnk"), "term", "n")
+        "rnk", "term", "n")
     if k < 0:
         raise ValueError(f"k must not be negative, got {k}")
     candidates = counts.filter(family_test([FAMILY_WORD, FAMILY_NUMBER_WORD]))

@@ -230,6 +230,30 @@ def fare_hypothesis_verdict(test: DataFrame, max_ratio: float = 1.5, critical_t:
                        significant.alias("significant"), verdict.alias("verdict"))
 
 
+def ordered_row_number(df: DataFrame, order: Sequence[str], by: Sequence[str] = (),
+                       name: str = "rnk") -> DataFrame:
+    """``df`` with ``name``: rows numbered from one in ``order`` (ascending) within each ``by`` group.
+
+    A plain ``row_number`` window sends a whole group to one task.  Here rows
+    are range-partitioned on ``(*by, *order)`` into ordered slices, each slice
+    is numbered on its own, and a table with one row per slice and group
+    present in it (at most slices + groups rows) gives each slice the number of
+    rows of its group in earlier slices.  ``order`` must be unique within a
+    group for the numbering to be the same on every run.
+    """
+    by, order = list(by), list(order)
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sliced = df.repartitionByRange(parts, *by, *order).withColumn("_slice", F.spark_partition_id())
+    local = F.row_number().over(Window.partitionBy("_slice", *by).orderBy(*order))
+    numbered = sliced.withColumn("_local", local)
+    sizes = sliced.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_size"))
+    earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_slice", *by, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    joined = numbered.join(offsets, ["_slice", *by])
+    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
+        "_slice", "_local", "_offset")
+
+
 def ranked_head(df: DataFrame, order: Sequence[str], n: int, columns: Sequence[str]) -> DataFrame:
     """The first ``n`` rows in ``order``, numbered from one as ``rnk``."""
     first = df.orderBy(*order).limit(n)
@@ -239,5 +263,5 @@ def ranked_head(df: DataFrame, order: Sequence[str], n: int, columns: Sequence[s
 __all__ = [
     "above_group_median", "above_median", "fare_hypothesis_verdict", "group_mean",
     "grouped_imputed_median", "imputed", "imputed_median_udaf", "imputed_median_value",
-    "ranked_head", "survival_by_class_and_sex", "survival_rates", "voyage_summary", "welch_test",
+    "ordered_row_number", "ranked_head", "survival_by_class_and_sex", "survival_rates", "voyage_summary", "welch_test",
 ]
