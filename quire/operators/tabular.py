@@ -235,23 +235,29 @@ def ordered_row_number(df: DataFrame, order: Sequence[str], by: Sequence[str] =
     """``df`` with ``name``: rows numbered from one in ``order`` (ascending) within each ``by`` group.
 
     A plain ``row_number`` window sends a whole group to one task.  Here rows
-    are range-partitioned on ``(*by, *order)`` into ordered slices, each slice
-    is numbered on its own, and a table with one row per slice and group
-    present in it (at most slices + groups rows) gives each slice the number of
-    rows of its group in earlier slices.  ``order`` must be unique within a
-    group for the numbering to be the same on every run.
+    are range-partitioned on ``(*by, *order)`` into ordered slices and sorted
+    within each slice, so a group's rows in a slice are contiguous and
+    ``monotonically_increasing_id`` gives each row its position in the slice.
+    A table with one row per slice and group present in it (at most
+    slices + groups - 1 rows, so it is broadcast) holds the group's first
+    position in the slice and its row count in earlier slices.  ``order`` must
+    be unique within a group for the numbering to be the same on every run.
     """
     by, order = list(by), list(order)
+    keys = [*by, *order]
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sliced = df.repartitionByRange(parts, *by, *order).withColumn("_slice", F.spark_partition_id())
-    local = F.row_number().over(Window.partitionBy("_slice", *by).orderBy(*order))
-    numbered = sliced.withColumn("_local", local)
-    sizes = sliced.groupBy("_slice", *by).agg(F.count(F.lit(1)).alias("_size"))
+    ids = F.monotonically_increasing_id()
+    sliced = (df.repartitionByRange(parts, *keys).sortWithinPartitions(*keys)
+              .withColumn("_id", ids)
+              .withColumn("_slice", F.shiftright("_id", 33))
+              .withColumn("_pos", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1))))
+    sizes = sliced.groupBy("_slice", *by).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_size"))
     earlier = Window.partitionBy(*by).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = sizes.select("_slice", *by, F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
-    joined = numbered.join(offsets, ["_slice", *by])
-    return joined.withColumn(name, (F.col("_offset") + F.col("_local")).cast("int")).drop(
-        "_slice", "_local", "_offset")
+    offsets = sizes.select("_slice", *by, "_first",
+                           F.coalesce(F.sum("_size").over(earlier), F.lit(0)).alias("_offset"))
+    joined = sliced.join(F.broadcast(offsets), ["_slice", *by])
+    rank = F.col("_offset") + F.col("_pos") - F.col("_first") + F.lit(1)
+    return joined.withColumn(name, rank.cast("int")).drop("_id", "_slice", "_pos", "_first", "_offset")
 
 
 def ranked_head(df: DataFrame, order: Sequence[str], n: int, columns: Sequence[str]) -> DataFrame:
