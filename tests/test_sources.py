@@ -115,3 +115,16 @@ def test_versioned_table(spark, workdir):
     assert table.current_version() == 2
     assert table.commit(spark.range(1)) == 4
     assert table.read().agg(F.count("*")).first()[0] == 1
+
+
+def test_newest_version_keeps_every_row_of_the_newest(spark):
+    from quire.streaming.store import newest_version
+
+    rows = ([("big", 1, i) for i in range(300)] + [("big", 3, i) for i in range(200)] + [("big", 3, 0)]
+            + [("big", 2, i) for i in range(50)] + [("small", 5, 0), ("small", 4, 1), ("solo", 7, 9)])
+    df = spark.createDataFrame(rows, "path string, version long, line_no int").repartition(6)
+    got = sorted(map(tuple, newest_version(df, ["path"], "version").collect()))
+    newest = {}
+    for path, version, _ in rows:
+        newest[path] = max(newest.get(path, version), version)
+    assert got == sorted(r for r in rows if r[1] == newest[r[0]])
