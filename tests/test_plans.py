@@ -65,3 +65,13 @@ def test_pagerank_steps_reuse_the_edge_exchange(spark):
     assert len(flow) == 4       # one shuffle of partially aggregated flow per step
     assert len(start) == 1      # only the checkpointed start scores are moved to the edge layout
     assert len(edge_reads) <= 2  # the edge table is partitioned at most twice for all four steps
+
+
+def test_latest_copy_picks_use_group_limits(spark, sf001):
+    from quire.operators.merge import latest_by_key
+    from quire.plans.tables import corpus, load
+
+    passengers = load(spark, sf001, "passengers")
+    for df in (corpus(spark, sf001), latest_by_key(passengers, ["passenger_id"], ["recorded_at"])):
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "WindowGroupLimit" in plan  # copies are cut to one per task before the shuffle
