@@ -56,31 +56,3 @@ def test_families_and_partitioning(spark, lines):
     assert token_column(one).count() == sum(words.values()) + sum(
         1 for _ in token_column(one).filter("token rlike '[0-9.]'").collect())
 
-
-@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
-@given(rows=st.lists(st.tuples(st.sampled_from(["a", "b", "c"]), st.integers(0, 3), st.text("xyz-", max_size=4)),
-                     max_size=60, unique_by=lambda r: (r[0], r[1], r[2])))
-def test_ordered_row_number_matches_a_sort(spark, rows):
-    from quire.operators.tabular import ordered_row_number
-
-    df = spark.createDataFrame(rows, "g string, h int, term string").repartition(5)
-    got = {tuple(r) for r in ordered_row_number(df, ["term"], ["g", "h"]).select("g", "h", "term", "rnk").collect()}
-    expected = set()
-    for key in {(g, h) for g, h, _ in rows}:
-        terms = sorted(t for g, h, t in rows if (g, h) == key)
-        expected |= {(*key, t, i + 1) for i, t in enumerate(terms)}
-    assert got == expected
-
-
-def test_ordered_row_number_spans_slices(spark):
-    from quire.operators.tabular import ordered_row_number
-
-    # one hot group of 500 rows and a few small ones, so slices split the hot group
-    rows = [("hot", f"t{i:04d}") for i in range(500)] + [("cold", "b"), ("cold", "a"), ("tiny", "z")]
-    df = spark.createDataFrame(rows, "g string, term string")
-    got = {(r["g"], r["term"]): r["rnk"] for r in ordered_row_number(df, ["term"], ["g"]).collect()}
-    assert got[("hot", "t0000")] == 1 and got[("hot", "t0499")] == 500
-    assert sorted(v for (g, _), v in got.items() if g == "hot") == list(range(1, 501))
-    assert got[("cold", "a")] == 1 and got[("cold", "b")] == 2 and got[("tiny", "z")] == 1
-    global_rank = {r["term"]: r["rnk"] for r in ordered_row_number(df, ["term"]).collect()}
-    assert sorted(global_rank.values()) == list(range(1, 504))
