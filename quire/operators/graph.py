@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.functions.tokens import WORD, token_kind
+from quire.session import stored
 
 
 def word_edges(long_form: DataFrame, min_count: int = 1) -> DataFrame:
@@ -82,29 +83,58 @@ def _walk_step(links: DataFrame, base: DataFrame, current: DataFrame) -> DataFra
     return flow.unionByName(base).groupBy("node").agg((F.lit(1.0) + F.sum("_in")).alias("x"))
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_iter: int = 100) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """``(node, component, size)``: each node labelled with the smallest node of its component.
 
-    Rounds alternate min-label propagation along the (undirected) edges with
-    a pointer jump (a node takes its label's label), which shortens long
-    chains; they stop when no label changes.  A node without edges is its own
-    component.
+    A node without edges is its own component.
     """
-    undirected = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"),
-                                                                     F.col("src").alias("dst")))
-    links = undirected.distinct().checkpoint()
-    labels = nodes.select("node", F.col("node").alias("label")).checkpoint()
-    for _ in range(max_iter):
-        offered = (links.join(labels.select(F.col("node").alias("src"), "label"), "src")
-                   .groupBy(F.col("dst").alias("node")).agg(F.min("label").alias("_offer")))
-        spread = labels.join(offered, "node", "left").select(
-            "node", F.col("label").alias("_old"), F.least("label", F.coalesce("_offer", "label")).alias("label"))
-        jump = spread.select(F.col("node").alias("_via"), F.col("label").alias("_jump"))
-        jumped = spread.join(jump, spread["label"] == jump["_via"], "left").select(
-            "node", "_old", F.least("label", F.coalesce("_jump", "label")).alias("label")).checkpoint()
-        changed = jumped.filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = jumped.drop("_old")
-        if changed == 0:
+    labels = component_labels(edges)
+    labelled = nodes.join(labels, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"))
+    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    return labelled.join(sizes, "component").select("node", "component", "size")
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``(node, component)`` for every node that has an edge in ``edges (src, dst)``.
+
+    Each round links the larger neighbours of a node to its smallest neighbour
+    and then its smaller neighbours to the same, so a chain of ``n`` nodes needs
+    a number of rounds that grows with the logarithm of ``n``.  Rounds go on
+    until the edges no longer change; they then form one star per component.
+    Every round is stored and read back, which cuts the lineage and gives the
+    planner true sizes.
+    """
+    big, small = F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst")
+    current = stored(edges.filter(F.col("src") != F.col("dst")).select(big, small).distinct(), "components")
+    seen = _fingerprint(current)
+    while True:
+        current = stored(_small_star(_large_star(current)), "components")
+        now = _fingerprint(current)
+        if now == seen:
             break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("size"))
-    return labels.join(sizes, "label").select("node", F.col("label").alias("component"), "size")
+        seen = now
+    roots = current.select(F.col("dst").alias("node"), F.col("dst").alias("component")).distinct()
+    return current.select(F.col("src").alias("node"), F.col("dst").alias("component")).unionByName(roots)
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node of its neighbourhood."""
+    both = edges.unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+    least = both.groupBy("src").agg(F.least("src", F.min("dst")).alias("_least"))
+    linked = both.filter(F.col("dst") > F.col("src")).join(least, "src")
+    return linked.select(F.col("dst").alias("src"), F.col("_least").alias("dst")).distinct()
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them."""
+    least = edges.groupBy("src").agg(F.min("dst").alias("_least"))
+    others = edges.join(least, "src").filter(F.col("dst") != F.col("_least"))
+    moved = others.select(F.col("dst").alias("src"), F.col("_least").alias("dst"))
+    return moved.unionByName(least.select("src", F.col("_least").alias("dst"))).distinct()
+
+
+def _fingerprint(edges: DataFrame) -> tuple:
+    """Edge count and an order-independent hash sum, to see whether a round changed anything."""
+    digest = F.sum(F.xxhash64("src", "dst").cast("decimal(38,0)"))
+    return tuple(edges.agg(F.count(F.lit(1)), digest).first())
