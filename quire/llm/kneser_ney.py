@@ -18,12 +18,11 @@ _FOLD = 0xD6E8FEB86659FD93
 START = np.uint64(0)
 
 
-def fold(tokens: np.ndarray, order: int, upto: np.ndarray | None = None) -> np.ndarray:
-    """Keys of the ``order`` tokens that end at each position, given those of ``order - 1``."""
-    shifted = np.zeros(len(tokens), np.uint64)
-    shifted[order - 1:] = tokens[:len(tokens) - order + 1]
-    keys = mix(shifted + np.uint64(order)) * np.uint64(pow(_FOLD, order, 1 << 64))
-    return keys if upto is None else upto + keys
+def fold(mixed: np.ndarray, order: int) -> np.ndarray:
+    """What the token ``order - 1`` places back adds to the key of the n-gram ending at each position."""
+    added = np.zeros(len(mixed), np.uint64)
+    np.multiply(mixed[:len(mixed) - order + 1], np.uint64(pow(_FOLD, order, 1 << 64)), out=added[order - 1:])
+    return added
 
 
 def padded(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
@@ -36,6 +35,15 @@ def padded(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndar
     return out, places
 
 
+def count(tokens: np.ndarray, offsets: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct n-grams ``[n, order]`` that end at a token of the texts, and their counts."""
+    line, places = padded(tokens, offsets, order)
+    mixed = mix(line)
+    keys = sum(fold(mixed, k) for k in range(1, order + 1))
+    _, first, counts = np.unique(keys[places], return_index=True, return_counts=True)
+    return np.stack([line[places[first] - i] for i in range(order - 1, -1, -1)], axis=1), counts
+
+
 def _sums(groups: np.ndarray, n: int, values: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(groups, column, n) for column in values.T], axis=1)
 
@@ -47,12 +55,34 @@ def _discounts(counts: np.ndarray) -> np.ndarray:
     return np.clip([0, *(i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3))], [0, .1, .1, .1], [0, .95, 1.9, 2.9])
 
 
+class SortedHashes:
+    """Values by 64-bit hash: a sorted array, and where in it each leading bit pattern begins."""
+
+    def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
+        bits = len(keys).bit_length() + 2
+        self.shift = np.uint64(64 - bits)
+        self.keys = np.append(keys, np.uint64(2**64 - 1))
+        self.values = np.concatenate([values, np.zeros_like(values[:1])])
+        self.begin = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+
+    def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place of each wanted hash, and whether it is there at all."""
+        at = self.begin[wanted >> self.shift]
+        found = self.keys[at]
+        behind = np.flatnonzero(found < wanted)
+        while len(behind):
+            at[behind] += 1
+            found[behind] = self.keys[at[behind]]
+            behind = behind[found[behind] < wanted[behind]]
+        return at, found == wanted
+
+
 @dataclass
 class KneserNey:
-    """Per order: sorted n-gram keys with log probabilities, sorted context keys with log back-off weights."""
+    """Per order: log probabilities of n-grams, and log back-off weights of contexts."""
 
-    grams: list[tuple[np.ndarray, np.ndarray]]
-    contexts: list[tuple[np.ndarray, np.ndarray]]
+    grams: list[SortedHashes]
+    contexts: list[SortedHashes]
     unseen: np.ndarray
 
     @property
@@ -62,24 +92,24 @@ class KneserNey:
     def score(self, tokens: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Natural log probability of every token under every model, ``[tokens, models]``."""
         line, places = padded(tokens, offsets, self.order)
+        mixed = mix(line)
         keys = [np.zeros(len(line), np.uint64)]
         for k in range(1, self.order + 1):
-            keys.append(fold(line, k, keys[-1]))
-        out = np.zeros((len(places), len(self.unseen)), np.float32)
-        left = np.arange(len(places))
+            keys.append(keys[-1] + fold(mixed, k))
+        out, left = np.zeros((len(places), len(self.unseen)), np.float32), None
         for k in range(self.order, 0, -1):
-            known, values = self.grams[k - 1]
-            wanted = keys[k][places[left]]
-            at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-            hit = known[at] == wanted
-            out[left[hit]] += values[at[hit]]
-            left = left[~hit]
-            if k > 1 and len(left):
-                known, values = self.contexts[k - 1]
-                wanted = keys[k - 1][places[left] - 1]
-                at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
-                hit = known[at] == wanted
+            values = self.grams[k - 1].values
+            at, hit = self.grams[k - 1].find(keys[k][places if left is None else places[left]])
+            if left is None:
+                out = values[at]
+                left = np.flatnonzero(~hit)
+                out[left] = 0
+            else:
                 out[left[hit]] += values[at[hit]]
+                left = left[~hit]
+            if k > 1 and len(left):
+                at, hit = self.contexts[k - 1].find(keys[k - 1][places[left] - 1])
+                out[left[hit]] += self.contexts[k - 1].values[at[hit]]
         out[left] += self.unseen
         return out
 
@@ -92,11 +122,13 @@ def fit(grams: np.ndarray, counts: np.ndarray, vocabulary: int) -> KneserNey:
     which the last level spreads its weight evenly.
     """
     n, order = grams.shape
-    parts = [mix(grams[:, order - k] + np.uint64(k)) * np.uint64(pow(_FOLD, k, 1 << 64)) for k in range(1, order + 1)]
-    before = [mix(grams[:, order - 1 - k] + np.uint64(k)) * np.uint64(pow(_FOLD, k, 1 << 64)) for k in range(1, order)]
-    keys = np.cumsum(np.stack(parts), axis=0, dtype=np.uint64)
-    above = np.concatenate([np.zeros((1, n), np.uint64), np.cumsum(np.stack(before), axis=0, dtype=np.uint64)]) \
-        if order > 1 else np.zeros((1, n), np.uint64)
+    mixed = mix(grams)
+    keys, above = np.zeros((order, n), np.uint64), np.zeros((order, n), np.uint64)
+    for k in range(order):
+        power = np.uint64(pow(_FOLD, k + 1, 1 << 64))
+        keys[k] = (keys[k - 1] if k else 0) + mixed[:, order - 1 - k] * power
+        if k + 1 < order:
+            above[k + 1] = above[k] + mixed[:, order - 2 - k] * power
     levels, rows, adjusted = [], np.arange(n), counts.astype(np.float64)
     for k in range(order, 0, -1):
         known, first, place = np.unique(keys[k - 1][rows], return_index=True, return_inverse=True)
@@ -114,6 +146,7 @@ def fit(grams: np.ndarray, counts: np.ndarray, vocabulary: int) -> KneserNey:
         own = (held - cut) / np.maximum(total[place], 1)
         probs = own + gamma[place] * lower
         tables.append((known, probs))
-        weights.append((context, np.log(gamma).astype(np.float32)))
-    unseen = weights[0][1][0] - np.log(vocabulary)
-    return KneserNey([(a, np.log(b).astype(np.float32)) for a, b in tables], weights, unseen.astype(np.float32))
+        weights.append(SortedHashes(context, np.log(gamma).astype(np.float32)))
+    unseen = weights[0].values[0] - np.log(vocabulary)
+    return KneserNey([SortedHashes(a, np.log(b).astype(np.float32)) for a, b in tables], weights,
+                     unseen.astype(np.float32))

@@ -15,7 +15,7 @@ from functools import cache
 import numpy as np
 
 #: Code points handled at once; longer texts are cut between words and put together again.
-BLOCK = 1 << 20
+BLOCK = 1 << 18
 SHINGLE = 5
 _BASE = 0x9E3779B97F4A7C15 | 1
 _BREAK = re.compile(r"[\W_]")
