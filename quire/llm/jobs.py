@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import language, quality
+from quire.llm import byte_pairs, language, quality
 
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -30,3 +32,17 @@ def trusted(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     """The documents labelled as of good quality and not toxic."""
     good = _load(spark, data_dir, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
     return docs.join(good, "doc_id", "left_semi")
+
+
+def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
+    """Token count of every document, with digests of its ids and of the bytes they decode to."""
+    docs = _load(spark, data_dir, "documents").select("doc_id", "text")
+    ranks = byte_pairs.read_ranks(ranks_file or default_ranks())
+    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks, drop=("text",)), ranks)
+    return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def default_ranks() -> str:
+    """The rank file for many languages in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
