@@ -1,18 +1,18 @@
 """Byte-pair encoding and decoding of whole texts, merged by recursive DuckDB queries in each task.
 
-Texts are cut at spaces into chunks that the split pattern never joins, and each
-distinct chunk is worked out once.  Its words become rows of token positions,
-which are joined with the merge table; the leftmost pair of lowest rank is
-contracted until no pair of the word can merge.  Decoding cuts ids where a token
-starts with a space and puts each distinct run together by an ordered aggregation.
+Texts are cut into words by array operations, and each distinct word is merged
+once: its bytes become rows of token positions, which are joined with the merge
+table, and the leftmost pair of lowest rank is contracted until no pair of the
+word can merge.  Decoding cuts ids where a token starts with a space and puts
+each distinct run together by an ordered aggregation.
 """
 
 from __future__ import annotations
 
 import base64
 import hashlib
-import re
 from collections.abc import Callable, Iterable
+from functools import cache
 
 import duckdb
 import numpy as np
@@ -22,13 +22,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from quire.llm.columns import with_columns
+from quire.llm.words import code_points, sequence_hashes
 
-#: How the rank files' tokenizer cuts a text into words before merging.
-SPLIT = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
-#: A space with more white space beside it; elsewhere every space begins a new chunk.
-_WIDE_SPACE = re.compile(r" \s|\s ")
-#: Chunks a worker remembers, characters handled at once, and bytes from which a word is long.
-REMEMBERED, GROUP, LONG = 300_000, 1 << 20, 300
+#: Words a worker remembers, characters or ids handled at once, and bytes from which a word is long.
+REMEMBERED, GROUP, LONG = 2_000_000, 1 << 19, 300
 
 _MERGE = """
 WITH RECURSIVE step AS (
@@ -77,17 +74,80 @@ def read_ranks(path: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-class _Memory(dict):
-    """Remembers what ``work`` returns for each key; forgets all when it grows too large."""
+@cache
+def _kinds() -> np.ndarray:
+    """Per code point: 0 white space, 1 letter, 2 number, 3 any other sign."""
+    kinds, every = np.full(0x110000, 3, np.uint8), "".join(map(chr, range(0x110000)))
+    for kind, pattern in enumerate((r"\p{White_Space}+", r"\p{L}+", r"\p{N}+")):
+        for run in regex.finditer(pattern, every):
+            kinds[run.start():run.end()] = kind
+    return kinds
 
-    def __init__(self, work: Callable[[list], Iterable]) -> None:
-        self.work = work
 
-    def learn(self, keys: set) -> None:
-        if len(self) > REMEMBERED:
+def word_starts(points: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Where the words to merge begin in texts laid end to end, which begin at ``begins``.
+
+    A word is a run of letters, numbers or other signs with the one space before
+    it, a contraction such as ``'s`` or ``'ll``, or white space; the last white
+    character before a visible one stands apart from those before it.
+    """
+    kind, first = _kinds()[points], np.zeros(len(points) + 1, bool)
+    first[begins] = first[-1] = True
+    seen, white = kind > 0, kind == 0
+    starts = first[:-1].copy()
+    starts[1:] |= np.where(seen[1:], np.where(seen[:-1], kind[1:] != kind[:-1], points[:-1] != 32), seen[:-1])
+    starts[:-1] |= white[:-1] & seen[1:] & ~first[1:-1]
+    if len(quotes := np.flatnonzero((points == 39) & starts[:len(points)])):
+        ahead = np.zeros((len(quotes), 2), np.uint32)
+        for j in (1, 2):
+            there = quotes + j < len(points)
+            at = quotes[there] + j
+            inside = ~first[at] & (True if j == 1 else ~first[at - 1])
+            ahead[there, j - 1] = np.where(inside, points[at], 0)
+        one = np.isin(ahead[:, 0], [ord(c) for c in "stmd"])
+        two = np.isin(ahead[:, 0].astype(np.int64) << 32 | ahead[:, 1], [ord(a) << 32 | ord(b) for a, b in ("re", "ve", "ll")])
+        starts = np.append(starts, True)
+        starts[quotes[one | two] + 1] = False
+        starts[quotes[one] + 2] = starts[quotes[two] + 3] = True
+        starts = starts[:-1]
+    return np.flatnonzero(starts)
+
+
+def _spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Positions of all elements of the slices that begin at ``begins``."""
+    return np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+
+
+class _Memory:
+    """What ``work`` made of every sequence seen, by the sequence's hash; forgets all when it grows too large."""
+
+    def __init__(self, work: Callable, kind: type) -> None:
+        self.work, self.kind = work, kind
+        self.clear()
+
+    def clear(self) -> None:
+        self.hashes, self.begins, self.sizes = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, np.int64)
+        self.values = np.empty(0, self.kind)
+
+    def __call__(self, values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Results of the sequences that begin at ``starts``, laid end to end, and their sizes."""
+        ends = np.append(starts[1:], len(values))
+        wanted = sequence_hashes(values, starts, ends)
+        distinct, first, place = np.unique(wanted, return_index=True, return_inverse=True)
+        if len(self.hashes) > REMEMBERED:
             self.clear()
-        if new := [k for k in keys if k not in self]:
-            self.update(zip(new, self.work(new), strict=True))
+        at = np.searchsorted(self.hashes, distinct)
+        new = (np.append(self.hashes, np.uint64(0))[at] != distinct) | (at == len(self.hashes))
+        if new.any():
+            begins, sizes = starts[first[new]], (ends - starts)[first[new]]
+            made, lengths = self.work(values[_spread(begins, sizes)], sizes)
+            self.begins = np.insert(self.begins, at[new], len(self.values) + np.cumsum(lengths) - lengths)
+            self.sizes = np.insert(self.sizes, at[new], lengths)
+            self.hashes = np.insert(self.hashes, at[new], distinct[new])
+            self.values = np.concatenate([self.values, made])
+            at = np.searchsorted(self.hashes, distinct)
+        at = at[place]
+        return self.values[_spread(self.begins[at], self.sizes[at])], self.sizes[at]
 
 
 class Coder:
@@ -105,7 +165,7 @@ class Coder:
         self._table("pieces", id=pa.array(ranks.values(), pa.int32()), piece=[t.decode("latin-1") for t in ranks])
         self.opens = np.zeros(max(ranks.values()) + 1, bool)
         self.opens[[rank for token, rank in ranks.items() if token[:1] == b" "]] = True
-        self.words, self.chunks, self.runs = _Memory(self._merge), _Memory(self._encode_chunks), _Memory(self._decode_runs)
+        self.words, self.runs = _Memory(self._merge, np.int32), _Memory(self._join, np.uint8)
 
     def _table(self, name: str, **columns) -> None:
         self.db.register("given", pa.table(columns))
@@ -118,54 +178,66 @@ class Coder:
         self.db.unregister(name)
         return found
 
-    def _merge(self, words: list[bytes]) -> list[bytes]:
-        """Packed ids of each word; a word that is a token needs no merging."""
-        out = [np.int32(self.ranks[w]).tobytes() if w in self.ranks else b"" for w in words]
-        for query, wanted in ((_MERGE, lambda w: len(w) < LONG), (_MERGE_LONG, lambda w: len(w) >= LONG)):
-            if own := [i for i, w in enumerate(words) if not out[i] and wanted(w)]:
-                sizes = np.array([len(words[i]) for i in own])
-                raw = np.frombuffer(b"".join(words[i] for i in own), np.uint8)
-                word = np.repeat(np.arange(len(own), dtype=np.int32), sizes)
-                pos = (np.arange(len(raw)) - np.repeat(np.cumsum(sizes) - sizes, sizes)).astype(np.int32)
-                tokens = self._query("start", query, word=word, pos=pos, token=self.bytes[raw]).column("tokens").combine_chunks()
-                packed, ends = tokens.flatten().to_numpy().tobytes(), np.cumsum(tokens.value_lengths().to_numpy()) * 4
-                for i, begin, end in zip(own, [0, *ends[:-1].tolist()], ends.tolist(), strict=True):
-                    out[i] = packed[begin:end]
-        return out
-
-    def _encode_chunks(self, chunks: list[str]) -> list[bytes]:
-        split = [[w.encode() for w in SPLIT.findall(c)] for c in chunks]
-        self.words.learn({w for words in split for w in words})
-        return [b"".join(map(self.words.__getitem__, words)) for words in split]
-
-    def _decode_runs(self, runs: list[bytes]) -> list[bytes]:
-        sizes = np.array([len(r) // 4 for r in runs])
-        run = np.repeat(np.arange(len(runs), dtype=np.int32), sizes)
-        ids = np.frombuffer(b"".join(runs), np.int32)
-        found = self._query("ids", _DECODE, run=run, pos=np.arange(len(ids)), id=ids)
-        return [t.encode("latin-1") for t in found.column("text").to_pylist()]
+    def _merge(self, points: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of words given as code points; a word that is a token needs no merging."""
+        width = 1 + (points > 0x7F) + (points > 0x7FF).astype(np.int64) + (points > 0xFFFF)
+        raw = points.astype("<u4").tobytes().decode("utf-32-le", "surrogatepass").encode("utf-8", "surrogatepass")
+        sizes = np.add.reduceat(width, np.cumsum(sizes) - sizes)
+        ends = np.cumsum(sizes)
+        whole = np.array([self.ranks.get(raw[a:b], -1) for a, b in zip((ends - sizes).tolist(), ends.tolist(), strict=True)])
+        found, lengths = [whole[whole >= 0]], (whole >= 0).astype(np.int64)
+        order = [np.flatnonzero(whole >= 0)]
+        for query, own in ((_MERGE, (whole < 0) & (sizes < LONG)), (_MERGE_LONG, (whole < 0) & (sizes >= LONG))):
+            if own.any():
+                size = sizes[own]
+                word = np.repeat(np.arange(len(size), dtype=np.int32), size)
+                at = _spread((ends - sizes)[own], size)
+                pos = (at - np.repeat((ends - sizes)[own], size)).astype(np.int32)
+                tokens = self._query("start", query, word=word, pos=pos, token=self.bytes[np.frombuffer(raw, np.uint8)[at]])
+                tokens = tokens.column("tokens").combine_chunks()
+                lengths[own] = tokens.value_lengths().to_numpy()
+                found.append(tokens.flatten().to_numpy())
+                order.append(np.flatnonzero(own))
+        order = np.concatenate(order)
+        begins = np.empty(len(sizes), np.int64)
+        begins[order] = np.cumsum(lengths[order]) - lengths[order]
+        return np.concatenate(found)[_spread(begins, lengths)].astype(np.int32), lengths
+
+    def _join(self, ids: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Bytes of runs of ids."""
+        run = np.repeat(np.arange(len(sizes), dtype=np.int32), sizes)
+        found = self._query("ids", _DECODE, run=run, pos=np.arange(len(ids)), id=ids).column("text").to_pylist()
+        return np.frombuffer("".join(found).encode("latin-1"), np.uint8), np.array([len(t) for t in found])
 
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Ids of every text as little-endian unsigned 32-bit integers; null counts as an empty text."""
-        out: list[bytes] = []
-        for group in _groups([t or "" for t in texts]):
-            split = [SPLIT.findall(t) if _WIDE_SPACE.search(t) else t.replace(" ", "\0 ").split("\0") if "\0" not in t
-                     else SPLIT.findall(t) for t in group]
-            self.chunks.learn({c for chunks in split for c in chunks})
-            out += [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
-        return out
+        return _apply(texts, "", lambda group: code_points("".join(group)), word_starts, self.words)
 
     def decode(self, packed: list[bytes | None]) -> list[bytes]:
         """The bytes of every list of packed ids."""
-        out: list[bytes] = []
-        for group in _groups([p or b"" for p in packed]):
-            split = []
-            for ids in group:
-                cuts = (np.flatnonzero(self.opens[np.frombuffer(ids, np.int32)]) * 4).tolist()
-                split.append([r for a, b in zip([0, *cuts], [*cuts, len(ids)], strict=True) if (r := ids[a:b])])
-            self.runs.learn({r for runs in split for r in runs})
-            out += [b"".join(map(self.runs.__getitem__, runs)) for runs in split]
-        return out
+        def run_starts(ids: np.ndarray, begins: np.ndarray) -> np.ndarray:
+            starts = self.opens[ids]
+            starts[begins] = True
+            return np.flatnonzero(starts)
+        return _apply(packed, b"", lambda group: np.frombuffer(b"".join(group), "<i4"), run_starts, self.runs)
+
+
+def _apply(values: list, empty: str | bytes, flatten: Callable, cut: Callable, memory: _Memory) -> list[bytes]:
+    """Flatten, cut and translate values group by group, and pack what each value gives."""
+    out: list[bytes] = []
+    for group in _groups([v or empty for v in values]):
+        flat = flatten(group)
+        sizes = np.array([len(v) for v in group]) // (4 if empty == b"" else 1)
+        if not len(flat):
+            out += [b""] * len(group)
+            continue
+        bounds = np.cumsum([0, *sizes])
+        starts = cut(flat, bounds[:-1][sizes > 0])
+        made, lengths = memory(flat, starts)
+        ends = np.concatenate([[0], np.cumsum(lengths)])[np.searchsorted(starts, bounds)] * made.itemsize
+        made = made.tobytes()
+        out += [made[a:b] for a, b in zip(ends[:-1].tolist(), ends[1:].tolist(), strict=True)]
+    return out
 
 
 def _groups(values: list) -> Iterable[list]:

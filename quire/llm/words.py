@@ -70,6 +70,14 @@ def blocks(texts: list[str], size: int = BLOCK) -> Iterator[tuple[list[int], lis
         yield numbers, pieces
 
 
+def sequence_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A hash of each slice ``values[start:end]`` that depends only on what it holds."""
+    up, down = _powers(1 << len(values).bit_length())
+    running = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum((values.astype(np.uint64) + np.uint64(1)) * up[:len(values)], out=running[1:])
+    return mix((running[ends] - running[starts]) * down[starts])
+
+
 def word_hashes(texts: list[str | None], lower: bool = True, signs: bool = False) -> tuple[np.ndarray, np.ndarray]:
     """``(hashes, offsets)``: text ``i`` has the words ``hashes[offsets[i]:offsets[i + 1]]``.
 
@@ -86,10 +94,7 @@ def word_hashes(texts: list[str | None], lower: bool = True, signs: bool = False
         turn = np.flatnonzero(np.diff(kind, prepend=np.uint8(0)))
         starts = turn[kind[turn] > 0]
         ends = turn[np.searchsorted(turn, starts) + 1]
-        up, down = _powers(1 << (len(points)).bit_length())
-        running = np.zeros(len(points) + 1, np.uint64)
-        np.cumsum((points + np.uint64(1)) * up[:len(points)], out=running[1:])
-        found.append(mix((running[ends] - running[starts]) * down[starts]))
+        found.append(sequence_hashes(points, starts, ends))
         bounds = np.cumsum([len(p) + 1 for p in pieces])
         held = np.diff(np.searchsorted(starts, bounds), prepend=0)
         np.add.at(counts, np.asarray(numbers) + 1, held)

@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 
 from quire.llm import byte_pairs
 
+PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
 
 @pytest.fixture(scope="module")
 def ranks():
@@ -25,10 +27,10 @@ def coder(ranks):
 
 @pytest.fixture(scope="module")
 def library(ranks):
-    return tiktoken.Encoding("own", pat_str=byte_pairs.SPLIT.pattern, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("own", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens={})
 
 
-ODD = ["", " ", "   ", "a  b   c \n  d\t \n e", "don't we'll I'M", "x" * 5000, "ab" * 900, "=" * 2000 + "  !", "日本語 テキスト 한국어",
+ODD = ["", " ", "   ", "a  b   c \n  d\t \n e", "don't we'll I'M 's ''t o're've'd'l", "'", "a'", "l", "l'l", "'r", "ex", "x" * 5000, "ab" * 900, "=" * 2000 + "  !", "日本語 テキスト 한국어",
        "emoji 👩‍👩‍👧 ¼ ² x y  z", "null \0 byte", "\r\n\r\n a", "<|endoftext|>", "abcdefghijklmnopqrstuvwxyz" * 40]
 
 
