@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import byte_pairs, language, quality
+from quire.llm import byte_pairs, decontaminate, language, near_duplicates, quality
 
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -46,3 +46,14 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = N
 def default_ranks() -> str:
     """The rank file for many languages in the folder that ``TOKENIZER_DIR`` names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document that contains a benchmark item, with the item."""
+    return decontaminate.find_items(_load(spark, data_dir, "documents"), _load(spark, data_dir, "benchmark"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near duplicates of every document, and whether it is the one to keep."""
+    found = near_duplicates.classes(_load(spark, data_dir, "documents"))
+    return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
