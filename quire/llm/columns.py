@@ -24,7 +24,7 @@ def with_columns(df: DataFrame, inputs: tuple[str, ...], fields: StructType, com
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             made = compute(*(batch.column(c).to_pylist() for c in inputs)) if batch.num_rows else [[] for _ in types]
-            arrays = [pa.array(values, kind) for values, kind in zip(made, types, strict=True)]
+            arrays = [v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *arrays], names=[*names, *fields.names])
 
     return df.select(*dict.fromkeys([*names, *inputs])).mapInArrow(run, StructType([*kept, *fields]))

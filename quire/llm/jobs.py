@@ -7,7 +7,19 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quire.llm import byte_pairs, decontaminate, language, near_duplicates, quality
+from quire.llm import (
+    byte_pairs,
+    decontaminate,
+    embeddings,
+    language,
+    loss_difference,
+    main_text,
+    near_duplicates,
+    quality,
+    quotations,
+    warc,
+)
+from quire.session import stored
 
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -57,3 +69,31 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near duplicates of every document, and whether it is the one to keep."""
     found = near_duplicates.classes(_load(spark, data_dir, "documents"))
     return found.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("class_id")))
+
+
+def linked_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Direct links and component of every embedding."""
+    return embeddings.link_vectors(_load(spark, data_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return main_text.extract(_load(spark, data_dir, "pages").select("page_id", "url", "html"), drop=("html",))
+
+
+def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much closer every document is to trusted text than to the corpus at large."""
+    docs = _load(spark, data_dir, "documents").select("doc_id", "text")
+    return loss_difference.score(docs, trusted(spark, data_dir, docs), drop=("text",))
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What reading back says of every page after it was written to WARC archives and these were normalised."""
+    pages = warc.with_originals(_load(spark, data_dir, "pages").select("page_id", "url", "html"))
+    archives = stored(warc.write_archives(pages), "archives")
+    return warc.read_archives(stored(warc.normalise(archives), "archives"))
+
+
+def reply_ordered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every message without its quotes, in the order of replies."""
+    return quotations.reply_order(_load(spark, data_dir, "conversations"))
