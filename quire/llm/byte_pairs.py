@@ -25,7 +25,7 @@ from quire.llm.columns import with_columns
 from quire.llm.words import code_points, sequence_hashes
 
 #: Words a worker remembers, characters or ids handled at once, and bytes from which a word is long.
-REMEMBERED, GROUP, LONG = 2_000_000, 1 << 19, 300
+REMEMBERED, GROUP, LONG = 1_000_000, 1 << 19, 300
 
 _MERGE = """
 WITH RECURSIVE step AS (

@@ -11,6 +11,17 @@ from pyspark.sql.types import StructType
 
 Compute = Callable[..., Iterable]
 
+#: Bytes of a batch that are turned into Python values at once.
+SLICE = 4 << 20
+
+
+def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of the batches in order, a few megabytes at a time; an empty batch stays one."""
+    for batch in batches:
+        rows = max(1, batch.num_rows * SLICE // max(SLICE, batch.nbytes))
+        for start in range(0, max(1, batch.num_rows), rows):
+            yield batch.slice(start, rows)
+
 
 def with_columns(df: DataFrame, inputs: tuple[str, ...], fields: StructType, compute: Compute,
                  drop: tuple[str, ...] = ()) -> DataFrame:
@@ -22,7 +33,7 @@ def with_columns(df: DataFrame, inputs: tuple[str, ...], fields: StructType, com
     names, types = [f.name for f in kept], [to_arrow_type(f.dataType) for f in fields]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches):
             made = compute(*(batch.column(c).to_pylist() for c in inputs)) if batch.num_rows else [[] for _ in types]
             arrays = [v if isinstance(v, pa.Array) else pa.array(v, kind) for v, kind in zip(made, types, strict=True)]
             yield pa.RecordBatch.from_arrays([*map(batch.column, names), *arrays], names=[*names, *fields.names])

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructField, StructType
 
+from quire.llm.columns import slices
 from quire.llm.words import SHINGLE, mix, shingles, word_hashes
 
 CONTAINMENT = 0.8
@@ -117,7 +118,7 @@ def _find(docs: DataFrame, index: ItemIndex, schema: StructType) -> DataFrame:
     shared, names = docs.sparkSession.sparkContext.broadcast(index), schema.names
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             keys, texts = batch.column(0), batch.column(1).to_pylist()
             for group in _groups(texts):
                 hits = shared.value.find([texts[i] for i in group])
@@ -141,7 +142,7 @@ def _clean(docs: DataFrame, index: ItemIndex, text: str) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
     def run(batches):
-        for batch in batches:
+        for batch in slices(batches):
             texts = batch.column(text).to_pylist()
             kept = np.ones(len(texts), bool)
             for group in _groups(texts):

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from quire.llm.columns import with_columns
+from quire.llm.columns import slices, with_columns
 
 #: Nodes of less importance than this are template, once a host has enough pages with them.
 IMPORTANCE, LEAST_PAGES = 0.3, 5
@@ -142,7 +142,7 @@ def site_templates(pages: DataFrame, url: str = "url", page: str = "html") -> Da
     the contents it has on the pages, with the number of pages as the base.
     """
     def count(batches):
-        for batch in batches:
+        for batch in slices(batches):
             found = Counter()
             for host, text in zip(batch.column("host").to_pylist(), batch.column("page").to_pylist(), strict=True):
                 for path, layout, content in set(_nodes(parse((text or "").replace("\0", "")))):

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.columns import slices
 from quire.llm.words import mix, shingles, word_hashes
 from quire.operators.graph import component_labels
 from quire.session import stored
@@ -96,7 +97,7 @@ def _bags(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _signed(batches):
     """``(doc_id, one, two, bands, bits)``: a digest of the shingle multiset, band keys and signature bits."""
-    for batch in batches:
+    for batch in slices(batches):
         keys, texts = batch.column(0), batch.column(1).to_pylist()
         begin = 0
         while begin < len(texts):
@@ -125,7 +126,7 @@ def _signed(batches):
 
 def _occurrences(batches):
     """``(node, held)``: every shingle occurrence of a text as a sorted hash of its own."""
-    for batch in batches:
+    for batch in slices(batches):
         texts, out = batch.column(1).to_pylist(), []
         for text in texts:
             elements, weights, _ = _bags([text])
@@ -137,7 +138,7 @@ def _occurrences(batches):
 
 def _alike(batches):
     """The pairs whose multisets overlap enough."""
-    for batch in batches:
+    for batch in slices(batches):
         kept = []
         for a, b in zip(batch.column("held").to_pylist(), batch.column("other").to_pylist(), strict=True):
             both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))

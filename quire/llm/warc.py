@@ -20,6 +20,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quire.llm.columns import slices
+
 #: Bytes of records after which a new archive begins, and bytes inflated at once.
 ARCHIVE_BYTES, PIECE = 32 << 20, 1 << 20
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
@@ -65,7 +67,7 @@ def write_archives(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", key: st
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number, size, parts, stream = 0, 0, [], zlib.compressobj(level, wbits=31)
-        for batch in batches:
+        for batch in slices(batches):
             for row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
                 written = record(*row, date)
                 size += len(written)
