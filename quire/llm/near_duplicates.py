@@ -2,10 +2,10 @@
 
 Texts with the same multiset of word shingles are one class from the start.  Of
 each such class, one signature estimates the weighted Jaccard similarity with
-others; texts that agree in a band of it are compared exactly.  Every text of a
-band is first compared with the band's first text only, and connected texts need
-no further comparison; what is still apart in a band is then compared pairwise,
-so no link between different texts is lost and no group is expanded into pairs.
+others; texts that agree in a band of it are compared exactly.  In a few
+rounds every text is compared with the first text of one of its bands, and texts
+that links connect need no further comparison; what is still apart in a band is
+then compared pairwise, so that no link between different texts is lost.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ SIMILARITY = 0.8
 REGISTERS, BANDS, ROWS = 256, 40, 7
 #: Of 256 bits, one per register, so many may differ between texts that are worth an exact comparison.
 MOST_BITS = 48
+#: Rounds in which every text is compared with one other, before what is still apart is compared pairwise.
+ROUNDS = 3
+#: Up to so many pairs, the ids of their texts are broadcast (at most 32 MB); beyond, texts are joined by a shuffle.
+BROADCAST_PAIRS = 1_000_000
 #: Characters handled at once.
 GROUP = 1 << 19
 
@@ -148,12 +152,16 @@ def _alike(batches):
 
 
 def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The ``pairs (src, dst)`` that are similar enough, from the whole texts."""
-    wanted = pairs.select(F.col("src").alias("node")).unionByName(pairs.select(F.col("dst").alias("node"))).distinct()
-    texts = docs.join(wanted, docs["doc_id"] == wanted["node"], "left_semi").dropDuplicates(["doc_id"])
-    held = stored(texts.mapInArrow(_occurrences, "node long, held binary"), "shingles")
+    """The stored ``pairs (src, dst)`` that are similar enough, from the whole texts."""
+    wanted = pairs.select(F.col("src").alias("doc_id")).unionByName(pairs.select(F.col("dst").alias("doc_id"))).distinct()
+    if pairs.count() <= BROADCAST_PAIRS:
+        wanted = F.broadcast(wanted)
+    texts = docs.join(wanted, "doc_id", "left_semi")
+    held = texts.mapInArrow(_occurrences, "node long, held binary").dropDuplicates(["node"])
+    held = stored(held, "shingles")
     other = held.select(F.col("node").alias("dst"), F.col("held").alias("other"))
-    return pairs.join(held.withColumnRenamed("node", "src"), "src").join(other, "dst").mapInArrow(_alike, "src long, dst long")
+    alike = pairs.join(held.withColumnRenamed("node", "src"), "src").join(other, "dst").mapInArrow(_alike, "src long, dst long")
+    return stored(alike, "links")
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -171,27 +179,50 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     nodes = signed.join(firsts.select("node").distinct(), signed["doc_id"] == F.col("node"), "left_semi")
     banded = nodes.select(F.posexplode("bands").alias("band", "value"), F.col("doc_id").alias("node"))
     banded = banded.select(F.xxhash64("band", "value").alias("band"), "node")
-    heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("_last")).filter("head < _last")
-    members = stored(banded.join(heads.select("band", "head"), "band").distinct(), "bands")
-    pairs = stored(members.filter("node > head").select(F.col("node").alias("src"), F.col("head").alias("dst")).distinct(), "pairs")
-    links = stored(_verified(pairs, docs), "links")
-    more = stored(_still_apart(members, links, nodes).join(pairs, ["src", "dst"], "left_anti"), "pairs")
-    labels = component_labels(links.unionByName(_verified(more, docs)))
+    shared = banded.groupBy("band").agg(F.min("node").alias("_first"), F.max("node").alias("_last")).filter("_first < _last")
+    members = stored(banded.join(shared.select("band"), "band", "left_semi"), "bands")
+    labels = _connected(members, nodes, docs)
     named = firsts.join(labels, "node", "left").select("one", "two", F.coalesce("component", "node").alias("class_id"))
     grouped = signed.select("doc_id", "one", "two").join(named, ["one", "two"]).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id").join(grouped, "doc_id", "left").select(
         F.col("doc_id").alias(key), F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
-def _still_apart(members: DataFrame, links: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Pairs of one band that no links connect yet and whose signature bits are close enough."""
-    labelled = members.join(component_labels(links), "node", "left").select(
-        "band", "node", F.coalesce("component", "node").alias("part"))
-    mixed = labelled.groupBy("band").agg(F.min("part").alias("_low"), F.max("part").alias("_high")).filter("_low < _high")
+def _connected(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """``(node, component)`` of all texts that links connect, from the bands ``members (band, node)``."""
+    labels = stored(members.select("node", F.col("node").alias("component")).limit(0), "labels")
+    links = tested = labels.select(F.col("node").alias("src"), F.col("component").alias("dst"))
+    for _ in range(ROUNDS):
+        pairs = stored(_with_heads(_apart(members, labels)).join(tested, ["src", "dst"], "left_anti"), "pairs")
+        found = _verified(pairs, docs)
+        if found.isEmpty():
+            break
+        links, tested = links.unionByName(found), tested.unionByName(pairs)
+        labels = stored(component_labels(links), "labels")
+    rest = stored(_all_close(_apart(members, labels), nodes).join(tested, ["src", "dst"], "left_anti"), "pairs")
+    found = _verified(rest, docs)
+    return labels if found.isEmpty() else component_labels(links.unionByName(found))
+
+
+def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
+    """``(band, node, part)`` of the bands whose texts are not all connected yet."""
+    labelled = members.join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
+    mixed = labelled.groupBy("band").agg(F.min(F.struct("part", "node")).alias("head"), F.max("part").alias("_last"))
+    return labelled.join(mixed.filter("head.part < _last").drop("_last"), "band")
+
+
+def _with_heads(apart: DataFrame) -> DataFrame:
+    """For every text one pair, with the first text of a band in which it is not connected to that yet."""
+    others = apart.filter(F.col("part") != F.col("head.part"))
+    return others.groupBy(F.col("node").alias("src")).agg(F.min("head.node").alias("dst"))
+
+
+def _all_close(apart: DataFrame, nodes: DataFrame) -> DataFrame:
+    """All pairs of one band that are not connected and whose signature bits are close enough."""
     bits = nodes.select(F.col("doc_id").alias("node"), *(F.col("bits")[i].alias(f"b{i}") for i in range(4)))
-    left = labelled.join(mixed.select("band"), "band", "left_semi").join(bits.dropDuplicates(["node"]), "node")
+    left = apart.select("band", "node", "part").join(bits.dropDuplicates(["node"]), "node")
     right = left.select("band", *(F.col(c).alias(f"{c}_") for c in ["node", "part", "b0", "b1", "b2", "b3"]))
-    apart = sum(F.bit_count(F.col(f"b{i}").bitwiseXOR(F.col(f"b{i}_"))) for i in range(4))
-    close = (F.col("part") != F.col("part_")) & (F.col("node") > F.col("node_")) & (apart <= MOST_BITS)
+    differ = sum(F.bit_count(F.col(f"b{i}").bitwiseXOR(F.col(f"b{i}_"))) for i in range(4))
+    close = (F.col("part") != F.col("part_")) & (F.col("node") > F.col("node_")) & (differ <= MOST_BITS)
     return left.join(right, (left["band"] == right["band"]) & close).select(
         F.col("node").alias("src"), F.col("node_").alias("dst")).distinct()
