@@ -2,10 +2,10 @@
 
 Texts with the same multiset of word shingles are one class from the start.  Of
 each such class, one signature estimates the weighted Jaccard similarity with
-others; texts that agree in a band of it are compared exactly.  In a few
-rounds every text is compared with the first text of one of its bands, and texts
-that links connect need no further comparison; what is still apart in a band is
-then compared pairwise, so that no link between different texts is lost.
+others.  Texts that agree in a band of it, directly or through others, form a
+cluster, which is cut into tiles.  Every pair of tiles is compared within a task:
+by signature bits first, and exactly where these are close, so that no link
+between different texts is lost and only links that connect are put out.
 """
 
 from __future__ import annotations
@@ -25,10 +25,10 @@ SIMILARITY = 0.8
 REGISTERS, BANDS, ROWS = 256, 40, 7
 #: Of 256 bits, one per register, so many may differ between texts that are worth an exact comparison.
 MOST_BITS = 48
-#: Rounds in which every text is compared with one other, before what is still apart is compared pairwise.
-ROUNDS = 3
-#: Up to so many pairs, the ids of their texts are broadcast (at most 32 MB); beyond, texts are joined by a shuffle.
-BROADCAST_PAIRS = 1_000_000
+#: Up to so many candidate texts, their ids are broadcast (at most 32 MB); beyond, texts are joined by a shuffle.
+BROADCAST_TEXTS = 2_000_000
+#: Texts of one cluster that are compared in one task with as many others.
+TILE = 1024
 #: Characters handled at once.
 GROUP = 1 << 19
 
@@ -140,28 +140,37 @@ def _occurrences(batches):
         yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(out, pa.binary())], names=["node", "held"])
 
 
-def _alike(batches):
-    """The pairs whose multisets overlap enough."""
-    for batch in slices(batches):
-        kept = []
-        for a, b in zip(batch.column("held").to_pylist(), batch.column("other").to_pylist(), strict=True):
-            both = np.sort(np.concatenate([np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)]))
-            common = int(np.count_nonzero(both[1:] == both[:-1]))
-            kept.append(common >= SIMILARITY * (len(both) - common))
-        yield batch.select(["src", "dst"]).filter(pa.array(kept, pa.bool_()))
-
-
-def _verified(pairs: DataFrame, docs: DataFrame) -> DataFrame:
-    """The stored ``pairs (src, dst)`` that are similar enough, from the whole texts."""
-    wanted = pairs.select(F.col("src").alias("doc_id")).unionByName(pairs.select(F.col("dst").alias("doc_id"))).distinct()
-    if pairs.count() <= BROADCAST_PAIRS:
-        wanted = F.broadcast(wanted)
-    texts = docs.join(wanted, "doc_id", "left_semi")
-    held = texts.mapInArrow(_occurrences, "node long, held binary").dropDuplicates(["node"])
-    held = stored(held, "shingles")
-    other = held.select(F.col("node").alias("dst"), F.col("held").alias("other"))
-    alike = pairs.join(held.withColumnRenamed("node", "src"), "src").join(other, "dst").mapInArrow(_alike, "src long, dst long")
-    return stored(alike, "links")
+def _compare(table: pa.Table) -> pa.Table:
+    """Links ``(src, dst)`` that connect all similar texts within a pair of tiles.
+
+    Pairs whose signature bits are far apart, or which links connect already,
+    are not compared exactly.
+    """
+    side, nodes, held = table.column("side").to_numpy(), table.column("node").to_numpy(), table.column("held").to_pylist()
+    bits = np.array(table.column("bits").to_pylist(), np.int64).view(np.uint64)
+    one = table.column("a")[0] == table.column("b")[0]
+    rows, columns = np.flatnonzero(side == 0), np.arange(len(nodes)) if one else np.flatnonzero(side == 1)
+    label, links = np.arange(len(nodes)), []
+    for row in rows:
+        differ = np.bitwise_count(bits[row] ^ bits[columns]).sum(axis=1)
+        near = np.argsort(differ, kind="stable")[:np.count_nonzero(differ <= MOST_BITS)]
+        others = columns[near]
+        while len(others := others[label[others] != label[row]]):
+            other, others = others[0], others[1:]
+            if _alike(held[row], held[other]):
+                links.append((nodes[row], nodes[other]))
+                label[label == label[other]] = label[row]
+    src, dst = zip(*links, strict=True) if links else ([], [])
+    return pa.table({"src": pa.array(src, pa.int64()), "dst": pa.array(dst, pa.int64())})
+
+
+def _alike(a: bytes, b: bytes) -> bool:
+    """Whether two multisets of shingles overlap enough."""
+    if min(len(a), len(b)) < SIMILARITY * max(len(a), len(b)):
+        return False
+    both = np.sort(np.frombuffer(a + b, np.uint64))
+    common = int(np.count_nonzero(both[1:] == both[:-1]))
+    return common >= SIMILARITY * (len(both) - common)
 
 
 def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -179,50 +188,27 @@ def classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFra
     nodes = signed.join(firsts.select("node").distinct(), signed["doc_id"] == F.col("node"), "left_semi")
     banded = nodes.select(F.posexplode("bands").alias("band", "value"), F.col("doc_id").alias("node"))
     banded = banded.select(F.xxhash64("band", "value").alias("band"), "node")
-    shared = banded.groupBy("band").agg(F.min("node").alias("_first"), F.max("node").alias("_last")).filter("_first < _last")
-    members = stored(banded.join(shared.select("band"), "band", "left_semi"), "bands")
-    labels = _connected(members, nodes, docs)
+    heads = banded.groupBy("band").agg(F.min("node").alias("head"), F.max("node").alias("_last")).filter("head < _last")
+    shared = banded.join(heads.select("band", "head"), "band").filter("node > head")
+    clusters = stored(component_labels(shared.select(F.col("node").alias("src"), F.col("head").alias("dst"))), "clusters")
+    labels = component_labels(_links(clusters, nodes, docs))
     named = firsts.join(labels, "node", "left").select("one", "two", F.coalesce("component", "node").alias("class_id"))
     grouped = signed.select("doc_id", "one", "two").join(named, ["one", "two"]).groupBy("doc_id").agg(F.min("class_id").alias("class_id"))
     return docs.select("doc_id").join(grouped, "doc_id", "left").select(
         F.col("doc_id").alias(key), F.coalesce("class_id", "doc_id").alias("class_id"))
 
 
-def _connected(members: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    """``(node, component)`` of all texts that links connect, from the bands ``members (band, node)``."""
-    labels = stored(members.select("node", F.col("node").alias("component")).limit(0), "labels")
-    links = tested = labels.select(F.col("node").alias("src"), F.col("component").alias("dst"))
-    for _ in range(ROUNDS):
-        pairs = stored(_with_heads(_apart(members, labels)).join(tested, ["src", "dst"], "left_anti"), "pairs")
-        found = _verified(pairs, docs)
-        if found.isEmpty():
-            break
-        links, tested = links.unionByName(found), tested.unionByName(pairs)
-        labels = stored(component_labels(links), "labels")
-    rest = stored(_all_close(_apart(members, labels), nodes).join(tested, ["src", "dst"], "left_anti"), "pairs")
-    found = _verified(rest, docs)
-    return labels if found.isEmpty() else component_labels(links.unionByName(found))
-
-
-def _apart(members: DataFrame, labels: DataFrame) -> DataFrame:
-    """``(band, node, part)`` of the bands whose texts are not all connected yet."""
-    labelled = members.join(labels, "node", "left").select("band", "node", F.coalesce("component", "node").alias("part"))
-    mixed = labelled.groupBy("band").agg(F.min(F.struct("part", "node")).alias("head"), F.max("part").alias("_last"))
-    return labelled.join(mixed.filter("head.part < _last").drop("_last"), "band")
-
-
-def _with_heads(apart: DataFrame) -> DataFrame:
-    """For every text one pair, with the first text of a band in which it is not connected to that yet."""
-    others = apart.filter(F.col("part") != F.col("head.part"))
-    return others.groupBy(F.col("node").alias("src")).agg(F.min("head.node").alias("dst"))
-
-
-def _all_close(apart: DataFrame, nodes: DataFrame) -> DataFrame:
-    """All pairs of one band that are not connected and whose signature bits are close enough."""
-    bits = nodes.select(F.col("doc_id").alias("node"), *(F.col("bits")[i].alias(f"b{i}") for i in range(4)))
-    left = apart.select("band", "node", "part").join(bits.dropDuplicates(["node"]), "node")
-    right = left.select("band", *(F.col(c).alias(f"{c}_") for c in ["node", "part", "b0", "b1", "b2", "b3"]))
-    differ = sum(F.bit_count(F.col(f"b{i}").bitwiseXOR(F.col(f"b{i}_"))) for i in range(4))
-    close = (F.col("part") != F.col("part_")) & (F.col("node") > F.col("node_")) & (differ <= MOST_BITS)
-    return left.join(right, (left["band"] == right["band"]) & close).select(
-        F.col("node").alias("src"), F.col("node_").alias("dst")).distinct()
+def _links(clusters: DataFrame, nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links among the texts of each of ``clusters (node, component)``, from their whole texts."""
+    wanted = clusters.select(F.col("node").alias("doc_id"))
+    if clusters.count() <= BROADCAST_TEXTS:
+        wanted = F.broadcast(wanted)
+    held = docs.join(wanted, "doc_id", "left_semi").mapInArrow(_occurrences, "node long, held binary").dropDuplicates(["node"])
+    bits = nodes.select(F.col("doc_id").alias("node"), "bits").dropDuplicates(["node"])
+    tiles = clusters.groupBy("component").agg(F.ceil(F.count("*") / TILE).alias("tiles"))
+    placed = clusters.join(tiles, "component").withColumn("tile", F.pmod(F.xxhash64("node"), "tiles"))
+    placed = placed.withColumn("other", F.explode(F.expr("sequence(0L, tiles - 1)")))
+    cells = placed.select("node", "component", F.least("tile", "other").alias("a"), F.greatest("tile", "other").alias("b"),
+                          (F.col("tile") > F.col("other")).cast("int").alias("side"))
+    full = cells.join(held.join(bits, "node"), "node")
+    return full.groupBy("component", "a", "b").applyInArrow(_compare, "src long, dst long")
