@@ -18,14 +18,17 @@ from dataclasses import dataclass, field
 from zlib import crc32
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from quire.llm.columns import slices, with_columns
+from quire.session import stored
 
 #: Nodes of less importance than this are template, once a host has enough pages with them.
 IMPORTANCE, LEAST_PAGES = 0.3, 5
+#: Up to so many paths, templates are broadcast (about 32 MB).
+BROADCAST_PATHS = 4_000_000
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
@@ -174,7 +177,10 @@ def extract(pages: DataFrame, url: str = "url", page: str = "html", drop: tuple[
     A null or empty page has an empty text.  A page whose URL is null or has no
     host is judged by the roles of its elements alone.
     """
-    templates = site_templates(pages, url, page).withColumnRenamed("host", "_host")
+    templates = stored(site_templates(pages, url, page).withColumnRenamed("host", "_host"), "templates")
+    # Pages of a busy host stay where they are unless the templates are too large to send to every task.
+    if (templates.agg(F.sum(F.size("template") + 8)).first()[0] or 0) <= BROADCAST_PATHS:
+        templates = F.broadcast(templates)
     known = pages.withColumn("_host", host_of(url)).join(templates, "_host", "left").drop("_host")
 
     def compute(texts: list[str | None], paths: list[list[int] | None]):

@@ -21,9 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.columns import slices
+from quire.session import stored
 
 #: Bytes of records after which a new archive begins, and bytes inflated at once.
-ARCHIVE_BYTES, PIECE = 32 << 20, 1 << 20
+ARCHIVE_BYTES, PIECE = 16 << 20, 1 << 20
+#: Up to so many shared payloads, their digests are broadcast (about 50 MB) and no page is moved.
+BROADCAST_DIGESTS = 500_000
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 _HTTP = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 _INDEX = "array<struct<record_id:string,offset:long,length:long>>"
@@ -40,6 +43,9 @@ def with_originals(pages: DataFrame, key: str = "page_id", payload: str = "html"
     hashed = pages.withColumn("_digest", F.sha1(body.cast("binary")))
     shared = (hashed.filter(F.octet_length(body) >= least_bytes).groupBy("_digest")
               .agg(F.min(key).alias("_first"), F.count("*").alias("_n")).filter("_n > 1").drop("_n"))
+    shared = stored(shared, "shared-payloads")
+    if shared.count() <= BROADCAST_DIGESTS:
+        shared = F.broadcast(shared)
     other = F.when(F.col("_first") != F.col(key), F.col("_first"))
     return hashed.join(shared, "_digest", "left").withColumn("refers_to", other).drop("_digest", "_first")
 
