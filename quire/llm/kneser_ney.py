@@ -59,11 +59,22 @@ class SortedHashes:
     """Values by 64-bit hash: a sorted array, and where in it each leading bit pattern begins."""
 
     def __init__(self, keys: np.ndarray, values: np.ndarray) -> None:
-        bits = len(keys).bit_length() + 2
-        self.shift = np.uint64(64 - bits)
         self.keys = np.append(keys, np.uint64(2**64 - 1))
         self.values = np.concatenate([values, np.zeros_like(values[:1])])
-        self.begin = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self.shift).astype(np.int32)
+        self._divide()
+
+    def _divide(self) -> None:
+        bits = len(self.keys).bit_length() + 1
+        self.shift = np.uint64(64 - bits)
+        leading = np.arange(1 << bits, dtype=np.uint64) << self.shift
+        self.begin = np.searchsorted(self.keys[:-1], leading).astype(np.int32)
+
+    def __getstate__(self) -> tuple[np.ndarray, np.ndarray]:
+        return self.keys, self.values
+
+    def __setstate__(self, state: tuple[np.ndarray, np.ndarray]) -> None:
+        self.keys, self.values = state
+        self._divide()
 
     def find(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The place of each wanted hash, and whether it is there at all."""
