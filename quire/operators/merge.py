@@ -64,7 +64,7 @@ def merge_step_counts(table: VersionedTable, stepped_lines: DataFrame, numbers:
             snapshot = joined.select(
                 "token", "kind",
                 (F.coalesce("n", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("n"),
-                F.coalesce("first_step", "_step").cast("int").alias("first_step"))
+                F.least("first_step", "_step").cast("int").alias("first_step"))
         merged.add(step)
         table.commit(snapshot, {"merged_steps": sorted(merged)})
         done += 1

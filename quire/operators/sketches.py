@@ -23,13 +23,20 @@ def approx_distinct_by(df: DataFrame, by: str, col: str, rsd: float = 0.01, alia
     ``rsd`` is the HyperLogLog++ relative standard deviation; 0.01 keeps the
     estimates well within 5% of the exact count.
     """
-    return df.rollup(by).agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias))
+    total = F.grouping(by) == 1
+    counts = df.rollup(by).agg(F.approx_count_distinct(col, rsd).cast("double").alias(alias), total.alias("_total"))
+    return counts.filter(F.col("_total") | F.col(by).isNotNull()).drop("_total")
 
 
 def approx_distinct_words(lines: DataFrame, rsd: float = 0.01, numbers: str = "strict") -> DataFrame:
-    """``(shard, distinct_words)``: estimated distinct words per shard and overall (shard null)."""
+    """``(shard, distinct_words)``: estimated distinct words per shard and overall (shard null).
+
+    A shard without words counts 0, and so does an empty corpus as a whole.
+    """
     words = token_column(lines, numbers=numbers, keep=["shard"]).filter(token_kind("token") == WORD)
-    return approx_distinct_by(words, "shard", "token", rsd, "distinct_words")
+    shards = lines.select("shard").distinct().unionByName(lines.sparkSession.sql("SELECT CAST(NULL AS STRING) AS shard"))
+    present = words.select("shard", "token").unionByName(shards.withColumn("token", F.lit(None).cast("string")))
+    return approx_distinct_by(present, "shard", "token", rsd, "distinct_words")
 
 
 def line_length_quantiles(lines: DataFrame, by: str = "shard", accuracy: int = 10_000) -> DataFrame:

@@ -31,7 +31,7 @@ def corpus_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def corpus_line_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """``(total_lines)`` of the clean corpus, blank and null lines included."""
-    return C.line_count(corpus(spark, data_dir).select("path"))
+    return C.line_count(load(spark, data_dir, "article_lines").select("path", "line_no").distinct())
 
 
 def corpus_token_totals(spark: SparkSession, data_dir: str, numbers: str = "strict") -> DataFrame:

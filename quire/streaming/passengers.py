@@ -11,7 +11,7 @@ from quire.operators.merge import latest_by_key
 from quire.sources.manifests import typed_records
 from quire.sources.tables import VersionedTable
 from quire.streaming.corpus import BINARY_SCHEMA, finish, start
-from quire.streaming.store import BatchLog, apply_once, newest_version
+from quire.streaming.store import ANY_AGE, BatchLog, apply_once, newest_version
 
 PASSENGER_SCHEMA = ("passenger_id bigint, voyage_id bigint, survived int, pclass int, name string, sex string, "
                     "age double, sib_sp int, parch int, ticket string, fare double, cabin string, "
@@ -31,7 +31,7 @@ def upsert_passenger_stream(spark: SparkSession, source: str, store: str, checkp
     A record older than the stored one never replaces it, so any arrival order
     gives the same table; each batch is applied once.
     """
-    reader = spark.readStream.schema(PASSENGER_SCHEMA).option("recursiveFileLookup", "true")
+    reader = spark.readStream.schema(PASSENGER_SCHEMA).option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     records = reader.parquet(source)
@@ -61,7 +61,7 @@ def ingest_manifest_stream(spark: SparkSession, landing: str, store: str, checkp
     replaces its earlier records when read through :func:`ingested_manifests`.
     """
     files = (spark.readStream.format("binaryFile").schema(BINARY_SCHEMA)
-             .option("recursiveFileLookup", "true").load(landing))
+             .option("recursiveFileLookup", "true").option("maxFileAge", ANY_AGE).load(landing))
     log = BatchLog(spark, store)
 
     def sink(batch: DataFrame, batch_id: int) -> None:

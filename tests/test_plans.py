@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from quire.plans import passenger_jobs, text_jobs
 
 
@@ -34,7 +36,7 @@ def test_scan_reads_only_needed_columns(spark, sf001):
     scan = [line for line in plan.split("\n") if "FileScan parquet" in line][0]
     assert "ReadSchema" in scan
     schema = scan.split("ReadSchema: ")[1]
-    assert "shard" not in schema or "doc_id" in schema
+    assert "path" in schema and not re.search(r"\b(line|doc_id|shard|loaded_at):", schema)
 
 
 def test_median_is_a_builtin_aggregate(spark, sf001):
