@@ -39,7 +39,7 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, with whether they decode to exactly its text."""
     ranks = byte_pairs.read_ranks(jobs.default_ranks())
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
+    decoded = byte_pairs.round_trip(docs, ranks)
     return decoded.selectExpr("doc_id", "lang", "source", "n_tokens", "ids",
                               "decoded = CAST(coalesce(text, '') AS BINARY) AS exact")
 

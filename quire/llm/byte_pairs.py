@@ -285,3 +285,15 @@ def decode(rows: DataFrame, ranks: dict[bytes, int], ids: str = "ids", drop: tup
     shared = rows.sparkSession.sparkContext.broadcast(ranks)
     return with_columns(rows, (ids,), StructType([StructField("decoded", BinaryType())]),
                         lambda packed: (_coder(shared.value).decode(packed),), drop)
+
+
+def round_trip(docs: DataFrame, ranks: dict[bytes, int], text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
+    """What ``encode`` and then ``decode`` add, with one Python worker and one set of tables for a task."""
+    shared = docs.sparkSession.sparkContext.broadcast(ranks)
+
+    def compute(texts: list[str | None]):
+        packed = _coder(shared.value).encode(texts)
+        return [len(p) // 4 for p in packed], packed, _coder(shared.value).decode(packed)
+
+    fields = [StructField("n_tokens", LongType()), StructField("ids", BinaryType()), StructField("decoded", BinaryType())]
+    return with_columns(docs, (text,), StructType(fields), compute, drop)

@@ -21,6 +21,9 @@ from quire.llm import (
 )
 from quire.session import stored
 
+#: Up to so many labelled documents, their ids are broadcast (about 32 MB) and no text is moved to find them.
+BROADCAST_LABELS = 2_000_000
+
 
 def _load(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{table}.parquet")
@@ -43,6 +46,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def trusted(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     """The documents labelled as of good quality and not toxic."""
     good = _load(spark, data_dir, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
+    if good.count() <= BROADCAST_LABELS:
+        good = F.broadcast(good)
     return docs.join(good, "doc_id", "left_semi")
 
 
@@ -50,7 +55,7 @@ def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = N
     """Token count of every document, with digests of its ids and of the bytes they decode to."""
     docs = _load(spark, data_dir, "documents").select("doc_id", "text")
     ranks = byte_pairs.read_ranks(ranks_file or default_ranks())
-    decoded = byte_pairs.decode(byte_pairs.encode(docs, ranks, drop=("text",)), ranks)
+    decoded = byte_pairs.round_trip(docs, ranks, drop=("text",))
     return decoded.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2("decoded", 256).alias("decoded_sha256"))
 

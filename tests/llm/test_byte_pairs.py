@@ -55,4 +55,5 @@ def test_frames_keep_rows_and_other_columns(spark, ranks):
     got = byte_pairs.decode(byte_pairs.encode(docs, ranks), ranks)
     assert got.columns == ["doc_id", "text", "n_tokens", "ids", "decoded"]
     assert sorted(bytes(r.decoded) for r in got.collect()) == [b"", b"a b", b"a b"]
+    assert sorted(byte_pairs.round_trip(docs, ranks).select(*got.columns).collect(), key=str) == sorted(got.collect(), key=str)
     assert byte_pairs.encode(docs.limit(0), ranks).count() == 0
