@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.counts import token_counts_by
+from quire.session import stored
 from quire.sources.tables import VersionedTable
 
 
@@ -38,34 +39,28 @@ def upsert_latest(table: VersionedTable, updates: DataFrame, key: Sequence[str],
 
 def merge_step_counts(table: VersionedTable, stepped_lines: DataFrame, numbers: str = "strict",
                       stop_after: int | None = None) -> DataFrame:
-    """Fold each step's token counts into the stored totals, one step at a time, in order.
+    """``(token, kind, n, first_step)`` over all steps, counting again only steps whose lines changed.
 
-    The stored table holds ``(token, kind, n, first_step)``; each committed
-    version records the steps it has absorbed, so a rerun or a restart after a
-    stop skips merged steps and never counts a shard twice.  ``stop_after``
-    ends the run after that many merges (a planned stop).
+    The stored table holds the counts of every step, and each committed version
+    notes which lines a step had: their number and the sum of their hashes.  All
+    changed steps are counted in one pass and then merged one by one, in order.  A
+    rerun skips steps that still have the same lines; lines that arrive late or
+    are replaced make their step count anew, so steps may come in any order.
+    ``stop_after`` takes at most that many steps, lowest first (a planned stop).
     """
-    merged = set(table.note().get("merged_steps", []))
-    steps = [row["step"] for row in stepped_lines.select("step").distinct().orderBy("step").collect()]
-    done = 0
-    for step in steps:
-        if step in merged:
-            continue
-        if stop_after is not None and done >= stop_after:
-            break
-        counts = token_counts_by(stepped_lines.filter(F.col("step") == step), by=[], numbers=numbers)
-        counts = counts.select("token", "kind", F.col("n").alias("_add"), F.lit(step).alias("_step"))
-        current = table.read()
-        if current is None:
-            snapshot = counts.select("token", "kind", F.col("_add").alias("n"),
-                                     F.col("_step").cast("int").alias("first_step"))
-        else:
-            joined = current.join(counts, ["token", "kind"], "full_outer")
-            snapshot = joined.select(
-                "token", "kind",
-                (F.coalesce("n", F.lit(0)) + F.coalesce("_add", F.lit(0))).cast("long").alias("n"),
-                F.least("first_step", "_step").cast("int").alias("first_step"))
-        merged.add(step)
-        table.commit(snapshot, {"merged_steps": sorted(merged)})
-        done += 1
-    return table.read()
+    merged = table.note().get("steps", {})
+    content = F.sum(F.xxhash64("line").cast("decimal(20,0)")).cast("string")
+    found = stepped_lines.groupBy("step").agg(F.count(F.lit(1)).alias("lines"), content.alias("content"))
+    marks = {str(r["step"]): [numbers, r["lines"], r["content"]] for r in found.orderBy("step").collect()}
+    changed = [step for step, mark in marks.items() if merged.get(step) != mark][:stop_after]
+    pending = stepped_lines.filter(F.col("step").isin([int(step) for step in changed]))
+    counts = stored(token_counts_by(pending, by=["step"], numbers=numbers), "step-counts")
+    for step in changed:
+        current, merged = table.read(), merged | {step: marks[step]}
+        snapshot = counts.filter(F.col("step") == int(step))
+        if current is not None:
+            snapshot = current.filter(F.col("step") != int(step)).unionByName(snapshot)
+        table.commit(snapshot, {"steps": merged})
+    current = table.read()
+    return (counts if current is None else current).groupBy("token", "kind").agg(
+        F.sum("n").alias("n"), F.min("step").cast("int").alias("first_step"))
