@@ -16,11 +16,16 @@ SLICE = 4 << 20
 
 
 def slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rows of the batches in order, a few megabytes at a time; an empty batch stays one."""
+    """The rows of the batches in order, a few megabytes at a time; an empty batch stays one.
+
+    Memory that Arrow no longer uses goes back to the system after each part, so
+    that a worker which lives through many tasks does not hold on to it.
+    """
     for batch in batches:
         rows = max(1, batch.num_rows * SLICE // max(SLICE, batch.nbytes))
         for start in range(0, max(1, batch.num_rows), rows):
             yield batch.slice(start, rows)
+            pa.default_memory_pool().release_unused()
 
 
 def with_columns(df: DataFrame, inputs: tuple[str, ...], fields: StructType, compute: Compute,
