@@ -48,9 +48,9 @@ def _sums(groups: np.ndarray, n: int, values: np.ndarray) -> np.ndarray:
     return np.stack([np.bincount(groups, column, n) for column in values.T], axis=1)
 
 
-def _discounts(counts: np.ndarray) -> np.ndarray:
-    """Discounts for counts of one, two, and three or more, from the counts of counts."""
-    n = [max(1, int(np.count_nonzero(counts == i))) for i in (1, 2, 3, 4)]
+def discounts(seen: list[int]) -> np.ndarray:
+    """Discounts for counts of zero, one, two, and three or more, from how many n-grams have a count of 1, 2, 3 and 4."""
+    n = [max(1, x) for x in seen]
     y = n[0] / (n[0] + 2 * n[1])
     return np.clip([0, *(i - (i + 1) * y * n[i] / n[i - 1] for i in (1, 2, 3))], [0, .1, .1, .1], [0, .95, 1.9, 2.9])
 
@@ -150,7 +150,7 @@ def fit(grams: np.ndarray, counts: np.ndarray, vocabulary: int) -> KneserNey:
     probs, tables, weights = np.full((1, counts.shape[1]), 1 / vocabulary), [], []
     for k, (known, rows, held) in enumerate(reversed(levels), 1):
         context, place = np.unique(above[k - 1][rows], return_inverse=True)
-        cut = np.stack([_discounts(c)[np.minimum(c, 3).astype(int)] for c in held.T], axis=1)
+        cut = np.stack([discounts([int(np.count_nonzero(c == i)) for i in (1, 2, 3, 4)])[np.minimum(c, 3).astype(int)] for c in held.T], axis=1)
         total, freed = _sums(place, len(context), held), _sums(place, len(context), cut)
         gamma = np.where(total > 0, freed / np.maximum(total, 1), 1)
         lower = probs[np.searchsorted(tables[-1][0], keys[k - 2][rows])] if k > 1 else probs

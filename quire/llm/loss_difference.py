@@ -1,77 +1,79 @@
 """Score documents by cross-entropy difference between a target and a background model.
 
-Both bigram models are counted over all of their texts and share one vocabulary:
-the words that make up more than a small share of the background, with one
-stand-in for all others.  Bigrams above a small share of either side are kept
-too, so the models' size has a bound that does not depend on the corpus, and
-documents are scored where they are.
+Both are interpolated modified Kneser-Ney bigram models over all words of all
+texts.  Their counts stay distributed: discounts, context totals and back-off
+weights are aggregates over every bigram, and documents meet the probabilities
+of their bigrams in a join, so no count is left out however large the corpus is.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, LongType, StructField, StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
 from quire.llm import kneser_ney
 from quire.llm.columns import slices, with_columns
-from quire.llm.words import word_hashes
+from quire.llm.words import mix, sequence_hashes, word_hashes
 from quire.session import stored
 
-#: Least share of all words, and of all bigrams, for an entry of its own: at most 100,000 words and 1,000,000 bigrams a side.
-WORD_SHARE, PAIR_SHARE = 1e-5, 1e-6
-#: Stands for every word outside the vocabulary.
-OTHER = np.uint64(1)
-FIELDS = StructType([StructField("n_tokens", LongType()), StructField("target_loss", DoubleType()),
-                     StructField("background_loss", DoubleType()), StructField("score", DoubleType())])
+SIDES = ("target", "whole")
+#: Up to so many words, what is known of each is broadcast (about 100 MB) and bigrams stay where they are.
+BROADCAST_WORDS = 2_000_000
 
 
-def _word_counts(texts: DataFrame) -> DataFrame:
-    """``(word, n)`` over all texts; a word is its hash."""
+def _digests(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """A hash of the words of each text, the same for texts that score the same."""
+    return sequence_hashes(words, offsets[:-1], offsets[1:]).view(np.int64)
+
+
+def _bigrams(texts: DataFrame) -> DataFrame:
+    """``(digest, a, b, n)``: how often word ``b`` follows ``a`` in each text; words are hashes."""
     def count(batches):
         for batch in slices(batches):
-            words, counts = np.unique(word_hashes(batch.column(0).to_pylist())[0], return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(counts)], names=["word", "n"])
-    return texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
+            words, offsets = word_hashes(batch.column(0).to_pylist())
+            line, places = kneser_ney.padded(words, offsets, 2)
+            text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+            a, b = line[places - 1], line[places]
+            _, first, n = np.unique(mix(mix(mix(a) + b) + text.astype(np.uint64)), return_index=True, return_counts=True)
+            columns = [_digests(words, offsets)[text[first]], a[first].view(np.int64), b[first].view(np.int64), n]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["digest", "a", "b", "n"])
+    return texts.mapInArrow(count, "digest long, a long, b long, n long")
 
 
-def _known(words: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Words with those outside the sorted vocabulary replaced."""
-    if not len(vocabulary):
-        return np.full(len(words), OTHER)
-    at = np.minimum(np.searchsorted(vocabulary, words), len(vocabulary) - 1)
-    return np.where(vocabulary[at] == words, words, OTHER)
+def _cuts(counts: DataFrame) -> dict[str, Column]:
+    """What each side's count in a row is discounted by, from the counts of counts of all rows."""
+    row = counts.agg(*(F.count_if(F.col(s) == i).alias(f"{s}{i}") for s in SIDES for i in (1, 2, 3, 4))).first()
+    cuts = {s: kneser_ney.discounts([row[f"{s}{i}"] for i in (1, 2, 3, 4)]) for s in SIDES}
+    return {s: F.element_at(F.array(*(F.lit(float(d)) for d in cuts[s])), F.least(F.col(s), F.lit(3)).cast("int") + 1) for s in SIDES}
 
 
-def _pairs(texts: DataFrame, shared, name: str) -> DataFrame:
-    """``(a, b, name)``: how often word ``b`` follows ``a``, over all texts."""
-    def count(batches):
-        for batch in slices(batches):
-            words, offsets = word_hashes(batch.column(0).to_pylist())
-            grams, counts = kneser_ney.count(_known(words, shared.value), offsets, 2)
-            columns = [pa.array(c.copy().view(np.int64)) for c in grams.T]
-            yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], names=["a", "b", name])
-    return texts.mapInArrow(count, f"a long, b long, {name} long").groupBy("a", "b").agg(F.sum(name).alias(name))
-
-
-def learn(background: DataFrame, target: DataFrame, text: str = "text",
-          word_share: float = WORD_SHARE, pair_share: float = PAIR_SHARE) -> tuple[np.ndarray, kneser_ney.KneserNey]:
-    """The shared vocabulary and the two models, target first, from all texts of both sides."""
-    spark = background.sparkSession
-    words = stored(_word_counts(background.select(text)), "words")
-    total = words.agg(F.sum("n")).first()[0] or 0
-    frequent = words.filter(F.col("n") > word_share * total).select("word").toArrow()
-    vocabulary = np.sort(frequent.column("word").to_numpy().view(np.uint64))
-    shared = spark.sparkContext.broadcast(vocabulary)
-    sides = [stored(_pairs(side.select(text), shared, name), name) for side, name in ((target, "target"), (background, "whole"))]
-    least = [pair_share * (side.agg(F.sum(name)).first()[0] or 0) for side, name in zip(sides, ("target", "whole"), strict=True)]
-    both = sides[0].join(sides[1], ["a", "b"], "full").na.fill(0)
-    table = both.filter((F.col("target") > least[0]) | (F.col("whole") > least[1])).toArrow()
-    grams = np.stack([table.column(c).to_numpy().view(np.uint64) for c in ("a", "b")], axis=1)
-    counts = np.stack([table.column(c).to_numpy() for c in ("target", "whole")], axis=1)
-    return vocabulary, kneser_ney.fit(grams, counts, len(vocabulary) + 1)
+def bigram_losses(background: DataFrame, target: DataFrame, text: str = "text") -> DataFrame:
+    """``(a, b, target_loss, whole_loss)`` of every bigram of the background under both models.
+
+    Losses under a model without any text are null.
+    """
+    sides = [_bigrams(side.select(text)).select("a", "b", *((F.col("n") if s == name else F.lit(0)).cast("long").alias(s) for s in SIDES))
+             for side, name in zip((target, background), SIDES, strict=True)]
+    pairs = stored(sides[0].unionAll(sides[1]).groupBy("a", "b").agg(*(F.sum(s).alias(s) for s in SIDES)), "bigrams")
+    cut = _cuts(pairs)
+    contexts = pairs.groupBy("a").agg(*(F.sum(s).alias(f"{s}_total") for s in SIDES), *(F.sum(cut[s]).alias(f"{s}_freed") for s in SIDES))
+    # The lower order counts the distinct words before a word.
+    words = stored(pairs.groupBy("b").agg(*(F.count_if(F.col(s) > 0).alias(s) for s in SIDES)), "words")
+    less = _cuts(words)
+    sums = words.agg(F.count("*").alias("words"), *(F.sum(s).alias(s) for s in SIDES), *(F.sum(less[s]).alias(f"{s}_freed") for s in SIDES)).first()
+    single = words.select("b", *(((F.col(s) - less[s] + sums[f"{s}_freed"] / sums["words"]) / sums[s] if sums[s] else F.lit(None).cast("double"))
+                                 .alias(f"{s}_lower") for s in SIDES))
+    if sums["words"] <= BROADCAST_WORDS:
+        contexts, single = F.broadcast(contexts), F.broadcast(single)
+    known = pairs.filter("whole > 0").join(contexts, "a").join(single, "b")
+
+    def loss(s: str) -> Column:
+        total, lower = F.col(f"{s}_total"), F.col(f"{s}_lower")
+        return -F.log(F.when(total > 0, (F.col(s) - cut[s] + F.col(f"{s}_freed") * lower) / total).otherwise(lower))
+    return known.select("a", "b", *(loss(s).alias(f"{s}_loss") for s in SIDES))
 
 
 def score(docs: DataFrame, target: DataFrame, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
@@ -81,18 +83,18 @@ def score(docs: DataFrame, target: DataFrame, text: str = "text", drop: tuple[st
     words has no losses and no score.  Without any word in ``docs`` or in
     ``target`` there is nothing to compare, and all scores are null.
     """
-    vocabulary, models = learn(docs, target, text)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary, models))
-
-    def compute(texts: list[str | None]):
-        known, both = shared.value
+    pair = F.xxhash64("a", "b").alias("pair")
+    losses = bigram_losses(docs, target, text).select(pair, "target_loss", "whole_loss")
+    held = _bigrams(docs.select(text)).select("digest", pair, "n").join(losses, "pair")
+    # Texts of the same words share a digest; their mean is that of each.
+    means = held.groupBy(F.col("digest").alias("_digest")).agg(
+        *((F.sum(F.col("n") * F.col(old)) / F.sum("n")).alias(new) for old, new in (("target_loss", "target_loss"), ("whole_loss", "background_loss"))))
+
+    def measure(texts: list[str | None]):
         words, offsets = word_hashes(texts)
         size = np.diff(offsets)
-        running = np.zeros((len(words) + 1, 2))
-        if len(words):
-            np.cumsum(both.score(_known(words, known), offsets), axis=0, out=running[1:])
-        loss = (running[offsets[:-1]] - running[offsets[1:]]) / np.maximum(size, 1)[:, None]
-        none = size == 0
-        return [size, *(pa.array(x, mask=none) for x in (loss[:, 0], loss[:, 1], loss[:, 1] - loss[:, 0]))]
-
-    return with_columns(docs, (text,), FIELDS, compute, drop)
+        return size, pa.array(_digests(words, offsets), mask=size == 0)
+
+    fields = StructType([StructField("n_tokens", LongType()), StructField("_digest", LongType())])
+    sized = with_columns(docs.drop("target_loss", "background_loss", "score"), (text,), fields, measure, drop)
+    return sized.join(means, "_digest", "left").drop("_digest").withColumn("score", F.col("background_loss") - F.col("target_loss"))
