@@ -67,7 +67,8 @@ def bag_min_hash(elements: np.ndarray, weights: np.ndarray, bag: np.ndarray, bag
             ahead = 1 if single.sum() > 20_000 else 16
             ticks = seed[single][:, None] + _STEP * np.arange(1, ahead + 1, dtype=np.uint64)
             gaps = _exponential(ticks)
-            points = time[single][:, None] + np.concatenate([np.zeros((len(ticks), 1)), np.cumsum(gaps, axis=1)], axis=1)
+            # Gaps are added one after another, so that times are the same to the last bit however many are taken at once.
+            points = np.cumsum(np.concatenate([time[single][:, None], gaps], axis=1), axis=1)
             draws = mix(np.concatenate([seed[single][:, None], ticks[:, :-1]], axis=1) ^ np.uint64(0xA5A5A5A5))
             places = bag[at[single]][:, None] * REGISTERS + (draws % np.uint64(REGISTERS)).astype(np.int64)
             np.minimum.at(first, places.ravel(), points[:, :-1].ravel())

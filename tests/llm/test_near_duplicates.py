@@ -34,6 +34,15 @@ def test_registers_agree_as_often_as_weighted_sets_overlap():
     assert abs(np.mean(same) - true) < 0.02
 
 
+def test_signature_does_not_depend_on_the_other_texts_of_a_batch():
+    elements = np.random.default_rng(6).integers(0, 2**63, (600, 46)).astype(np.uint64)
+    bags = np.repeat(np.arange(600), 46)
+    together = near_duplicates.bag_min_hash(elements.ravel(), np.ones(elements.size, np.int64), bags, 600)
+    for i in range(20):
+        alone = near_duplicates.bag_min_hash(elements[i], np.ones(46, np.int64), np.zeros(46, np.int64), 1)
+        assert (alone[0] == together[i]).all()
+
+
 def test_classes_match_brute_force(spark):
     rng = random.Random(3)
     texts = [None, "", "...", "one two", "one two", "a b c d e"]
