@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import html
 import re
-from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from zlib import crc32
@@ -143,23 +142,22 @@ def site_templates(pages: DataFrame, url: str = "url", page: str = "html") -> Da
 
     The importance of a node is the mean of two entropies, of the layouts and of
     the contents it has on the pages, with the number of pages as the base.
+    Copies of a page count once, as they say nothing about what pages share.
     """
     def count(batches):
         for batch in slices(batches):
-            found = Counter()
-            for host, text in zip(batch.column("host").to_pylist(), batch.column("page").to_pylist(), strict=True):
-                for path, layout, content in set(_nodes(parse((text or "").replace("\0", "")))):
-                    found[host, path, 0, layout] += 1
-                    found[host, path, 1, content] += 1
-            rows = [(*key, n) for key, n in found.items()]
-            columns = zip(*rows, strict=True) if rows else [[]] * 5
-            kinds = [pa.string(), pa.int64(), pa.int32(), pa.int64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds, strict=True)],
-                                             names=["host", "path", "kind", "form", "n"])
-
-    seen = pages.select(host_of(url).alias("host"), F.col(page).alias("page")).filter("host IS NOT NULL")
-    forms = seen.mapInArrow(count, "host string, path long, kind int, form long, n long")
-    forms = forms.groupBy("host", "path", "kind", "form").agg(F.sum("n").alias("n"))
+            forms = []
+            for text in batch.column("page").to_pylist():
+                nodes = set(_nodes(parse((text or "").replace("\0", ""))))
+                forms.append([x for path, layout, content in nodes for x in ((path, 0, layout), (path, 1, content))])
+            lists = pa.array([[dict(zip(("path", "kind", "form"), x, strict=True)) for x in own] for own in forms], kinds)
+            yield pa.RecordBatch.from_arrays([batch.column("host"), batch.column("digest"), lists], names=["host", "digest", "forms"])
+
+    kinds = pa.list_(pa.struct([("path", pa.int64()), ("kind", pa.int32()), ("form", pa.int64())]))
+    seen = pages.select(host_of(url).alias("host"), F.xxhash64(page).alias("digest"), F.col(page).alias("page")).filter("host IS NOT NULL")
+    forms = seen.mapInArrow(count, "host string, digest long, forms array<struct<path: long, kind: int, form: long>>")
+    forms = forms.dropDuplicates(["host", "digest"]).select("host", F.inline("forms"))
+    forms = forms.groupBy("host", "path", "kind", "form").agg(F.count("*").alias("n"))
     # With n_i of N pages in form i, the entropy to the base N is 1 - sum(n_i log n_i) / (N log N).
     weighed = forms.groupBy("host", "path", "kind").agg(F.sum("n").alias("pages"), F.sum(F.expr("n * ln(n)")).alias("same"))
     weighed = weighed.filter(F.col("pages") >= LEAST_PAGES).withColumn("entropy", F.expr("1 - same / (pages * ln(pages))"))

@@ -72,6 +72,16 @@ def test_style_tree_removes_what_all_pages_of_a_host_share(spark):
     assert got[90] == got[91] == "Welcome to usLog in\nStory number 0" and got[92] == ""
 
 
+def test_copies_of_a_page_do_not_make_its_text_a_template(spark):
+    # Made-up pages: one host is mostly copies of a page, the other has as many pages that differ.
+    texts = ["Rivers rise in spring"] * 9 + ["Bees dance to point", "Salt lowers the melting point"]
+    rows = [(i, "http://copies.example/" + str(i), f"<body><div><p>{t}</p></div></body>") for i, t in enumerate(texts)]
+    rows += [(50 + i, f"http://many.example/{i}", f"<body><div><h4>Welcome</h4></div><p>Story {i}</p></body>") for i in range(9)]
+    got = {r.page_id: r.text for r in main_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert [got[i] for i in range(len(texts))] == texts
+    assert [got[50 + i] for i in range(9)] == [f"Story {i}" for i in range(9)]
+
+
 def test_replies_stand_with_what_they_quote(spark):
     # Made-up messages.
     talk = [(1, 0, "user", "How do I sort a list?\nIt is long."), (1, 1, "user", "Which editor do you all use?"),
