@@ -2,8 +2,8 @@
 
 One model per language, over letters and single spaces, is fitted on a bounded
 sample of labelled texts; a text gets the language with the lowest cross-entropy
-per character.  Labelled texts that no model has seen set the cross-entropy from
-which a text counts as written in none of the languages.
+per character.  All labelled texts that no model has seen set the cross-entropy
+from which a text counts as written in none of the languages.
 """
 
 from __future__ import annotations
@@ -19,14 +19,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, StringType, StructField, StructType
 
 from quire.llm import kneser_ney
-from quire.llm.columns import with_columns
-from quire.llm.sampling import sample_per_group
+from quire.llm.columns import slices, with_columns
+from quire.llm.sampling import ranked_per_group
 from quire.llm.words import blocks, code_points
+from quire.session import stored
 
 UNKNOWN = "und"
 ORDER = 4
 #: The sample: texts per language, and the longest text that is taken.
 SAMPLE_TEXTS, SAMPLE_CHARS = 1000, 20_000
+#: Share of a language's texts that set its limit; the rest may be mislabelled or garbled.
+TYPICAL = 0.95
 FIELDS = StructType([StructField("lang_pred", StringType()), StructField("score", DoubleType()),
                      StructField("rejected", BooleanType())])
 
@@ -83,14 +86,14 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
           sample_texts: int = SAMPLE_TEXTS, sample_chars: int = SAMPLE_CHARS) -> LanguageModel:
     """Fit the models on ``sample_texts`` texts of each language, of at most ``sample_chars`` characters.
 
-    The texts are picked by a hash of their key.  A fifth of them only sets the
-    limits of rejection.  Rows whose text or language is null teach nothing; no
+    The texts are picked by a hash of their key.  A fifth of them is held back,
+    and sets the limits of rejection with all texts that were not picked.  Rows whose text or language is null teach nothing; no
     labelled row at all raises ``ValueError``.
     """
-    rows = labelled.filter(F.col(lang).isNotNull() & (F.length(text) <= sample_chars)).select(
+    rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("string").alias("key"), F.col(lang).alias("group"), F.col(text).alias("text"))
-    sample = sample_per_group(rows, sample_texts).select(
-        F.col("group").alias("lang"), "text", (F.col("rank") % 5 == 0).alias("held"))
+    sample = ranked_per_group(rows, sample_texts, sample_chars).select(
+        F.col("group").alias("lang"), "text", F.coalesce(F.col("rank") % 5 == 0, F.lit(True)).alias("held"))
     kinds = [f"c{i} long" for i in range(ORDER)]
     counted = sample.filter(~F.col("held")).mapInArrow(_count, ", ".join(["lang string", *kinds, "n long"]))
     table = counted.groupBy("lang", *(k.split()[0] for k in kinds)).agg(F.sum("n").alias("n")).toArrow()
@@ -119,7 +122,7 @@ def _count(batches):
 
 
 def _calibrated(model: LanguageModel, held: DataFrame) -> LanguageModel:
-    """Set each language's limit above the highest cross-entropy of its own unseen texts.
+    """Set each language's limit above the cross-entropy of nearly all of its own unseen texts.
 
     Short texts stray further from the mean, so a share that shrinks with the
     root of the length is taken off a text's cross-entropy first.
@@ -128,19 +131,22 @@ def _calibrated(model: LanguageModel, held: DataFrame) -> LanguageModel:
     fields = "lang string, size long, loss double"
 
     def measure(batches):
-        for batch in batches:
+        for batch in slices(batches):
             total, size = shared.value.losses(batch.column("text").to_pylist())
             own = [shared.value.names.index(x) if x in shared.value.names else 0 for x in batch.column("lang").to_pylist()]
             yield pa.RecordBatch.from_arrays([batch.column("lang"), pa.array(size), pa.array(total[np.arange(len(own)), own])],
                                              names=["lang", "size", "loss"])
 
-    seen = held.mapInArrow(measure, fields).filter("size > 0").toPandas()
-    for i, name in enumerate(model.names):
-        own = seen[seen["lang"] == name]
-        if len(own):
-            loss = own["loss"] / own["size"]
-            model.spread[i] = 5 * float(((loss - loss.median()).abs() * own["size"] ** .5).median() + .5)
-            model.limits[i] = float((loss - model.spread[i] / own["size"] ** .5).max()) + .5
+    seen = stored(held.select("lang", "text").mapInArrow(measure, fields).filter("size > 0").withColumn("loss", F.expr("loss / size")), "losses")
+    middle = seen.groupBy("lang").agg(F.percentile_approx("loss", 0.5).alias("middle"))
+    spread = seen.join(F.broadcast(middle), "lang").groupBy("lang").agg(
+        (5 * (F.percentile_approx(F.expr("abs(loss - middle) * sqrt(size)"), 0.5) + 0.5)).alias("spread"))
+    limits = seen.join(F.broadcast(spread), "lang").groupBy("lang", "spread").agg(
+        (F.percentile_approx(F.expr("loss - spread / sqrt(size)"), TYPICAL) + 0.5).alias("limit"))
+    for row in limits.collect():
+        if row["lang"] in model.names:
+            i = model.names.index(row["lang"])
+            model.spread[i], model.limits[i] = row["spread"], row["limit"]
     return model
 
 

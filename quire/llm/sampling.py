@@ -1,4 +1,4 @@
-"""A bounded sample of labelled rows, the same on every run."""
+"""A bounded sample of labelled rows, the same on every run, beside all the others."""
 
 from __future__ import annotations
 
@@ -6,13 +6,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def sample_per_group(rows: DataFrame, limit: int) -> DataFrame:
-    """At most ``limit`` keys of each ``group`` of ``rows (key, group, text)``, with their ``rank``.
+def ranked_per_group(rows: DataFrame, limit: int, longest: int) -> DataFrame:
+    """``rows (key, group, text)`` with the ``rank`` of at most ``limit`` keys of each ``group``; it is null in all others.
 
-    Keys are ranked by a hash, so the pick does not depend on how rows are laid
-    out.  Only keys are ranked; the texts of the picked ones are read after.
+    Keys of texts of at most ``longest`` characters are ranked by a hash, so the
+    pick does not depend on how rows are laid out.  Only keys are moved.
     """
     rank = F.row_number().over(Window.partitionBy("group").orderBy("_pick", "key"))
-    picked = (rows.select("key", "group", F.xxhash64("key").alias("_pick")).withColumn("rank", rank)
-              .filter(F.col("rank") <= limit).select("key", "group", "rank"))
-    return rows.join(F.broadcast(picked), ["key", "group"])
+    picked = (rows.filter(F.length("text") <= longest).select("key", "group", F.xxhash64("key").alias("_pick")).withColumn("rank", rank)
+              .filter(F.col("rank") <= limit).groupBy("key", "group").agg(F.min("rank").alias("rank")))
+    return rows.join(F.broadcast(picked), ["key", "group"], "left")
+
+
+def sample_per_group(rows: DataFrame, limit: int) -> DataFrame:
+    """The rows of ``rows (key, group, text)`` whose keys are among at most ``limit`` of each ``group``, with their ``rank``."""
+    return ranked_per_group(rows, limit, 2**31 - 1).filter("rank IS NOT NULL")
