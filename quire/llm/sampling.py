@@ -16,8 +16,3 @@ def ranked_per_group(rows: DataFrame, limit: int, longest: int) -> DataFrame:
     picked = (rows.filter(F.length("text") <= longest).select("key", "group", F.xxhash64("key").alias("_pick")).withColumn("rank", rank)
               .filter(F.col("rank") <= limit).groupBy("key", "group").agg(F.min("rank").alias("rank")))
     return rows.join(F.broadcast(picked), ["key", "group"], "left")
-
-
-def sample_per_group(rows: DataFrame, limit: int) -> DataFrame:
-    """The rows of ``rows (key, group, text)`` whose keys are among at most ``limit`` of each ``group``, with their ``rank``."""
-    return ranked_per_group(rows, limit, 2**31 - 1).filter("rank IS NOT NULL")

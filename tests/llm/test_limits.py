@@ -1,10 +1,10 @@
-"""Limits of languages rest on all labelled texts and withstand a few odd ones."""
+"""Limits of language and quality rest on all labelled texts and withstand a few odd ones."""
 
 from __future__ import annotations
 
 import random
 
-from quire.llm import language
+from quire.llm import language, quality
 
 LETTERS = {"aa": "abcdefgh", "bb": "ijklmnop", "cc": "qrstuvwx"}
 
@@ -22,3 +22,13 @@ def test_mislabelled_texts_do_not_let_an_unlearned_language_pass(spark):
     new = [(i, made_up(rng, LETTERS[lang])) for i, lang in enumerate(["aa", "bb", "cc"] * 20)]
     got = {r.doc_id: r.rejected for r in language.identify(spark.createDataFrame(new, "doc_id long, text string"), model).collect()}
     assert got == {i: i % 3 == 2 for i, _ in new}
+
+
+def test_quality_thresholds_cover_texts_beyond_the_sample(spark):
+    rng = random.Random(9)
+    rows = [(i, made_up(rng, LETTERS["aa"]), "aa") for i in range(200)]
+    # Long texts are never in the sample of the model, but are trusted all the same.
+    rows += [(1000 + i, made_up(rng, LETTERS["bb"], 6000), "aa") for i in range(20)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = quality.score(frame, quality.learn(frame, model_texts=10)).collect()
+    assert all(r.kept for r in got if r.doc_id >= 1000)
