@@ -12,6 +12,7 @@ from quire.llm import (
     decontaminate,
     embeddings,
     language,
+    licenses,
     loss_difference,
     main_text,
     near_duplicates,
@@ -102,3 +103,8 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def reply_ordered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message without its quotes, in the order of replies."""
     return quotations.reply_order(_load(spark, data_dir, "conversations"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or holds, with where the best-known phrases stand."""
+    return licenses.scan(_load(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
