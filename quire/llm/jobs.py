@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quire.llm import (
     byte_pairs,
+    centroids,
     decontaminate,
     embeddings,
     language,
@@ -108,3 +109,8 @@ def reply_ordered_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that every document names or holds, with where the best-known phrases stand."""
     return licenses.scan(_load(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every embedding, with how close it lies to the centroid."""
+    return centroids.cluster(_load(spark, data_dir, "embeddings"))
