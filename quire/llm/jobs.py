@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from quire.llm import (
     byte_pairs,
     centroids,
+    collocations,
     decontaminate,
     embeddings,
     language,
@@ -114,3 +115,8 @@ def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
 def clustered_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cluster of every embedding, with how close it lies to the centroid."""
     return centroids.cluster(_load(spark, data_dir, "embeddings"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The phrases of every language whose words belong together most."""
+    return collocations.mine(_load(spark, data_dir, "documents").select("text", "lang"))
