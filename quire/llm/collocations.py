@@ -24,7 +24,7 @@ LEAST, TOP = 30, 2000
 #: A phrase is dropped for a longer one that has at least this share (percent) of its occurrences.
 COVERED = 80
 #: Bytes of text that become one automaton; occurrences in a range of first words; requests that are looked up together.
-BLOCK, RANGE, LOOKUPS = 16 << 20, 3_000_000, 1_000_000
+BLOCK, RANGE, LOOKUPS = 8 << 20, 1_000_000, 500_000
 #: Words by which the ranges are laid out, so many at most for each range and in all.
 PER_RANGE, MARKS = 16, 1 << 18
 _KINDS = np.full(256, 2, np.uint8)
