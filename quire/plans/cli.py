@@ -8,8 +8,8 @@
     python -m quire.plans.cli summary  --input LINES_TABLE --shards SHARDS_TABLE --output OUT
     python -m quire.plans.cli clean    --input LINES_TABLE --output OUT
 
-``CORPUS`` is a folder tree (or comma-separated list) of text files, or with
-``--format table`` a Parquet table of landed lines, cleaned of re-sent copies
+``CORPUS`` is one or more folders, globs or comma-separated lists of text files of
+any size, which count as one corpus, or with ``--format table`` a Parquet table of landed lines, cleaned of re-sent copies
 first.  ``growth`` writes one report file per step, ``summary`` the per-step
 row counts as a tab-separated table with a header, and ``clean`` the clean
 corpus as a Parquet table (a rerun replaces it).  Other outputs fail if they
@@ -33,14 +33,14 @@ from quire.sources.corpus import clean_corpus, read_corpus
 
 def _lines(spark: SparkSession, args) -> DataFrame:
     if args.format == "table":
-        return clean_corpus(spark.read.parquet(args.input))
-    return read_corpus(spark, args.input)
+        return clean_corpus(spark.read.parquet(*args.input))
+    return read_corpus(spark, args.input, numbered=False)
 
 
 def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int:
     parser = argparse.ArgumentParser(prog="quire", description="Corpus statistics jobs on Spark.")
     parser.add_argument("job", choices=["report", "counts", "stripes", "totals", "growth", "summary", "clean"])
-    parser.add_argument("--input", required=True)
+    parser.add_argument("--input", required=True, nargs="+")
     parser.add_argument("--output", required=True)
     parser.add_argument("--format", choices=["text", "table"], default="text")
     parser.add_argument("--shards", help="shards table for the growth job")
@@ -74,7 +74,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
             if not args.shards:
                 parser.error(f"{args.job} needs --shards")
             shards = spark.read.parquet(args.shards)
-            stepped = G.with_steps(clean_corpus(spark.read.parquet(args.input)), shards)
+            stepped = G.with_steps(clean_corpus(spark.read.parquet(*args.input)), shards)
             report = G.corpus_growth_report(stepped, target=args.target, k=args.k, window=args.window,
                                             numbers=args.numbers)
             if args.job == "growth":
@@ -82,7 +82,7 @@ def run(argv: list[str] | None = None, spark: SparkSession | None = None) -> int
             else:
                 sinks.write_tsv(G.growth_summary(stepped, shards, report), args.output, order=["step"])
         elif args.job == "clean":
-            sinks.write_table(clean_corpus(spark.read.parquet(args.input)), args.output)
+            sinks.write_table(clean_corpus(spark.read.parquet(*args.input)), args.output)
         return 0
     except Exception as exc:
         print(f"quire {args.job} failed: {exc}", file=sys.stderr)

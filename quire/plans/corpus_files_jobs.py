@@ -1,11 +1,14 @@
-"""Loading a delivered folder tree of corpus text files as a line table."""
+"""Jobs that start from folders of text files."""
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 
+from quire.operators.report import frequency_report
 from quire.sources.corpus import read_corpus
-from quire.sources.sinks import write_table
+from quire.sources.sinks import write_report, write_table
 
 
 def load_corpus_tree(spark: SparkSession, root: str, paths: str, out: str) -> DataFrame:
@@ -19,3 +22,19 @@ def load_corpus_tree(spark: SparkSession, root: str, paths: str, out: str) -> Da
     lines = read_corpus(spark, paths, root=root, shard_segment=1)
     write_table(lines.select("path", "shard", "line_no", "line"), out)
     return spark.read.parquet(out)
+
+
+def report_from_text_files(spark: SparkSession, paths: str | Iterable[str], out: str | None = None, target: int = 1000, k: int = 100,
+                           window: int = 2, numbers: str = "strict") -> DataFrame:
+    """The four-task frequency report over all text files under ``paths``.
+
+    Several folders count as one corpus and every line counts, also one that
+    other files repeat.  Files of any size are read in ranges, and the lines are
+    counted where they are read.  With ``out`` the report is also written there,
+    as one text file, which must not exist yet.
+    """
+    lines = read_corpus(spark, paths, numbered=False)
+    report = frequency_report(lines, target=target, k=k, window=window, numbers=numbers)
+    if out is not None:
+        write_report(report, out)
+    return report

@@ -17,7 +17,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quire.functions.text import decode_utf8, line_array
+from quire.functions.text import line_array
+from quire.sources.text_files import SCHEME, find_files, number_lines, read_lines, without_scheme
 
 CORPUS_COLUMNS = ("path", "line_no", "line", "shard", "doc_id", "loaded_at")
 
@@ -45,66 +46,26 @@ def clean_corpus(article_lines: DataFrame) -> DataFrame:
             .select(*cols))
 
 
-def split_paths(paths: str | Iterable[str]) -> list[str]:
-    """Split a comma-separated path list, leaving commas inside ``{...}`` globs alone."""
-    if not isinstance(paths, str):
-        out: list[str] = []
-        for p in paths:
-            out.extend(split_paths(p))
-        return out
-    parts, depth, current = [], 0, []
-    for ch in paths:
-        if ch == "{":
-            depth += 1
-        elif ch == "}":
-            depth = max(depth - 1, 0)
-        if ch == "," and depth == 0:
-            parts.append("".join(current))
-            current = []
-        else:
-            current.append(ch)
-    parts.append("".join(current))
-    return [p.strip() for p in parts if p.strip()]
-
-
-def _strip_scheme(path: str) -> str:
-    return re.sub(r"^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?", "", path).rstrip("/")
-
-
 def read_corpus(spark: SparkSession, paths: str | Iterable[str], root: str | None = None,
-                recursive: bool = True, shard_segment: int = 0) -> DataFrame:
+                recursive: bool = True, shard_segment: int = 0, numbered: bool = True) -> DataFrame:
     """Read text files into ``(path, shard, line_no, line)``, one row per line.
 
-    ``paths`` are folders, globs or a comma-separated list.  Subfolders are
-    read when ``recursive``; files whose name starts with ``_`` or ``.`` are
-    skipped (temporary and checksum files), as Spark's file listing does.
-    Bytes are decoded as UTF-8 with each invalid byte turned into U+FFFD and a
-    leading byte-order mark removed.  A line ends at ``\\r\\n``, a lone ``\\r``
-    or ``\\n``; the terminator is not part of the line; a final terminator adds
-    no empty line and an empty file gives no rows.
-
-    ``path`` is relative to ``root`` (by default the first path), and ``shard``
-    is its segment number ``shard_segment``.  Each file is one record, so files
-    are the unit of parallelism and line numbers need no shuffle.
+    ``paths`` are folders, globs or a comma-separated list; together they are one
+    corpus.  Which files count, and what a line is, say
+    :func:`~quire.sources.text_files.find_files` and
+    :func:`~quire.sources.text_files.read_lines`.  Large files are read by many
+    tasks.  Without ``numbered`` there is no ``line_no`` and nothing is shuffled.
+
+    ``path`` is relative to ``root`` (by default the folder that holds all
+    inputs), and ``shard`` is its segment number ``shard_segment``.
     """
-    path_list = split_paths(paths)
-    if not path_list:
-        raise ValueError("no input paths")
-    base = _strip_scheme(root if root is not None else path_list[0])
-    reader = spark.read.format("binaryFile")
-    if recursive:
-        reader = reader.option("recursiveFileLookup", "true")
-    files = reader.load(path_list).select("path", "content")
-    prefix = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?" + re.escape(base) + "/"
-    rel = F.regexp_replace(F.col("path"), prefix, "")
-    files = files.select(rel.alias("path"), "content")
-    if not recursive:
-        files = files.filter(~F.col("path").contains("/"))
-    lines = files.select(
-        "path",
-        F.split(F.col("path"), "/").getItem(shard_segment).alias("shard"),
-        F.posexplode(line_array(decode_utf8("content"))).alias("pos", "line"))
-    return lines.select("path", "shard", (F.col("pos") + 1).cast("int").alias("line_no"), "line")
+    files, common = find_files(spark, paths, recursive)
+    base = common if root is None else without_scheme(root)
+    lines = read_lines(spark, files)
+    lines = number_lines(lines) if numbered else lines
+    path = F.regexp_replace("file", f"{SCHEME}(?:{re.escape(base.rstrip('/'))}/)?", "")
+    shard = F.get(F.split("path", "/"), F.lit(shard_segment)).alias("shard")
+    return lines.withColumn("path", path).select("path", shard, *(["line_no"] if numbered else []), "line")
 
 
 def split_lines(df: DataFrame, text_col: str = "text", keep: Iterable[str] = ("doc_id",)) -> DataFrame:

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from quire.operators import counts as C
 from quire.operators import report as R
 from quire.sources import sinks
-from quire.sources.corpus import read_corpus, split_lines, split_paths
+from quire.sources.corpus import read_corpus, split_lines
 from quire.sources.tables import VersionedTable
+from quire.sources.text_files import split_paths
 
 
 def _tree(root):
@@ -38,6 +39,8 @@ def test_folder_tree(spark, workdir):
                    ("AB/f0", "AB", 1, "four")]
     flat = read_corpus(spark, os.path.join(workdir, "AA"), recursive=False)
     assert flat.count() == 5
+    both = read_corpus(spark, f"{workdir}/AA,{workdir}/AB", recursive=False)
+    assert {(r.path, r.shard) for r in both.collect()} == {("AA/f0", "AA"), ("AB/f0", "AB")}
 
 
 def test_split_paths_keeps_globs():
