@@ -5,9 +5,13 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quire.operators.blocks import articles_from_lines, stray_lines, with_article_ids, with_blocks
 from quire.operators.report import frequency_report
+from quire.session import stored
 from quire.sources.corpus import read_corpus
+from quire.sources.parted_table import PartedTable
 from quire.sources.sinks import write_report, write_table
 
 
@@ -38,3 +42,37 @@ def report_from_text_files(spark: SparkSession, paths: str | Iterable[str], out:
     if out is not None:
         write_report(report, out)
     return report
+
+
+def extract_articles(lines: DataFrame, out: str) -> DataFrame:
+    """Whole articles from lines of text files, written to ``out``.
+
+    ``out/articles`` gets one row per article block and ``out/strays`` the lines
+    outside blocks that are not blank; a rerun replaces both.  Returns the articles.
+    """
+    tagged = stored(with_blocks(lines), "article-blocks")
+    write_table(stray_lines(tagged), f"{out}/strays")
+    write_table(articles_from_lines(tagged), f"{out}/articles")
+    return lines.sparkSession.read.parquet(f"{out}/articles")
+
+
+def merge_delivery(table: PartedTable, delivered: DataFrame) -> DataFrame:
+    """Merge delivered files into a stored corpus, file by file; returns the whole corpus.
+
+    ``delivered`` has ``(path, line_no, line, shard, loaded_at)``.  A file takes the
+    place of all stored lines of its path if it is later than every one of them,
+    and is passed over otherwise, so merging a delivery again changes nothing.
+    Each delivered line gets the id of the article block it stands in.  Only the
+    parts of the table that new files belong to are read in full and rewritten.
+    """
+    files = delivered.groupBy("path").agg(F.max("loaded_at").alias("delivered_at")).withColumn("part", table.part())
+    candidates = [row.part for row in files.select("part").distinct().collect()]
+    latest = table.read(candidates).groupBy("path").agg(F.max("loaded_at").alias("stored_at"))
+    newer = files.join(latest, "path", "left").filter("stored_at IS NULL OR delivered_at > stored_at").select("path", "part")
+    newer = stored(newer, "newer-files")
+    touched = [row.part for row in newer.select("part").distinct().collect()]
+    if touched:
+        new = with_article_ids(with_blocks(delivered.join(newer.select("path"), "path", "left_semi")))
+        columns = table.read([]).columns
+        table.replace(table.read(touched).join(newer, "path", "left_anti").select(columns).unionByName(new.select(columns)), touched)
+    return table.read()

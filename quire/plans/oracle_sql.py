@@ -364,9 +364,9 @@ SELECT r.doc_id, titles.title, CAST(r.rnk AS INTEGER) AS rnk, r.token, r.n FROM
 
 DOC_HEADERS_FROM_LINES_SQL = PRELUDE + r""",
 h AS (SELECT path, line_no, regexp_replace(line, '\r$', '') AS h FROM corpus),
-m AS (SELECT path, line_no, regexp_extract(h, '^<doc .*?\bid="([^"]*)".*?\burl="([^"]*)".*?\btitle="(.*)">$',
+m AS (SELECT path, line_no, regexp_extract(h, '^<doc .*?\bid="([^"]*)".*?\burl="([^"]*)".*?\btitle="(.*)">',
                                             ['i', 'u', 't']) AS x
-      FROM h WHERE regexp_full_match(h, '<doc .*?\bid="([^"]*)".*?\burl="([^"]*)".*?\btitle="(.*)">'))
+      FROM h WHERE h LIKE '%>' AND regexp_matches(h, '^<doc .*?\bid="([^"]*)".*?\burl="([^"]*)".*?\btitle="(.*)">'))
 SELECT path, line_no, TRY_CAST(x.i AS BIGINT) AS doc_id, x.u AS url, x.t AS title FROM m"""
 
 SHARD_SIZES_SQL = PRELUDE + """,

@@ -76,12 +76,18 @@ class VersionedTable:
 
     def commit(self, df: DataFrame, note: dict | None = None) -> int:
         """Write ``df`` as the next version and mark it committed; returns its number."""
-        numbers = self._numbers()
-        version = (numbers[-1][0] + 1) if numbers else 1
+        version = self._next_version()
         df.write.mode("errorifexists").parquet(f"{self._version_dir(version)}/data")
+        return self._mark_committed(version, note or {})
+
+    def _next_version(self) -> int:
+        numbers = self._numbers()
+        return (numbers[-1][0] + 1) if numbers else 1
+
+    def _mark_committed(self, version: int, note: dict) -> int:
         out = self._fs.create(self._Path(f"{self._version_dir(version)}/{MARKER}"), False)
         try:
-            out.write(json.dumps(note or {}).encode("utf-8"))
+            out.write(json.dumps(note).encode("utf-8"))
         finally:
             out.close()
         return version
