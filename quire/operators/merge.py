@@ -64,3 +64,21 @@ def merge_step_counts(table: VersionedTable, stepped_lines: DataFrame, numbers:
     current = table.read()
     return (counts if current is None else current).groupBy("token", "kind").agg(
         F.sum("n").alias("n"), F.min("step").cast("int").alias("first_step"))
+
+
+def merge_passenger_sources(recorded: DataFrame, manifests: DataFrame, voyages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The latest row of every passenger from two sources, and those of unknown voyages apart.
+
+    ``recorded`` are passenger rows with ``recorded_at``; ``manifests`` have the same
+    columns with ``received_at``, ``path`` and ``line_no`` of the record.  Of rows
+    equally late a recorded one goes first, then the greatest path, then the
+    record that stands last in its file.  ``source`` tells where a row came from
+    and ``updated_at`` how old it is.  A row whose voyage is null or not in
+    ``voyages`` is set aside; no older row takes its place.
+    """
+    records = recorded.withColumnRenamed("recorded_at", "updated_at").withColumn("source", F.lit("record"))
+    listed = manifests.withColumnRenamed("received_at", "updated_at").withColumn("source", F.lit("manifest"))
+    latest = latest_by_key(records.unionByName(listed, allowMissingColumns=True), ["passenger_id"], ["updated_at", "source", "path", "line_no"])
+    latest = stored(latest.select(records.columns), "latest-passengers")
+    known = voyages.select("voyage_id").distinct()
+    return latest.join(known, "voyage_id", "left_semi"), latest.join(known, "voyage_id", "left_anti")
