@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
 from quire.llm.columns import with_columns
-from quire.llm.words import code_points, sequence_hashes
+from quire.llm.words import code_points, mix
 
 #: Words a worker remembers, characters or ids handled at once, and bytes from which a word is long.
 REMEMBERED, GROUP, LONG = 1_000_000, 1 << 19, 300
@@ -118,6 +118,18 @@ def _spread(begins: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return np.repeat(begins - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
 
 
+def _hashes(values: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """A hash of each of the sequences laid end to end.
+
+    Every value is mixed with its place before they are added, so that unlike a
+    polynomial it has no words that are known to collide.
+    """
+    if not len(starts):
+        return np.empty(0, np.uint64)
+    places = mix(np.arange(1, sizes.max() + 1, dtype=np.uint64))[np.arange(len(values)) - np.repeat(starts, sizes)]
+    return mix(np.add.reduceat(mix(places + values.astype(np.uint64)), starts) + sizes.astype(np.uint64))
+
+
 class _Memory:
     """What ``work`` made of every sequence seen, by the sequence's hash; forgets all when it grows too large."""
 
@@ -132,7 +144,7 @@ class _Memory:
     def __call__(self, values: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Results of the sequences that begin at ``starts``, laid end to end, and their sizes."""
         ends = np.append(starts[1:], len(values))
-        wanted = sequence_hashes(values, starts, ends)
+        wanted = _hashes(values, starts, ends - starts)
         distinct, first, place = np.unique(wanted, return_index=True, return_inverse=True)
         if len(self.hashes) > REMEMBERED:
             self.clear()

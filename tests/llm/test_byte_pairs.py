@@ -57,3 +57,9 @@ def test_frames_keep_rows_and_other_columns(spark, ranks):
     assert sorted(bytes(r.decoded) for r in got.collect()) == [b"", b"a b", b"a b"]
     assert sorted(byte_pairs.round_trip(docs, ranks).select(*got.columns).collect(), key=str) == sorted(got.collect(), key=str)
     assert byte_pairs.encode(docs.limit(0), ranks).count() == 0
+
+
+def test_words_whose_polynomial_hashes_are_equal(coder, library):
+    # Two words that collide in every polynomial hash modulo a power of two.
+    word = "".join("ab"[bin(i).count("1") % 2] for i in range(1024))
+    check(coder, library, [word, word.translate(str.maketrans("ab", "ba"))])
