@@ -37,14 +37,14 @@ FIELDS = StructType([StructField("lang_pred", StringType()), StructField("score"
 @dataclass
 class LanguageModel:
     names: list[str]
-    characters: kneser_ney.KneserNey
+    characters: kneser_ney.KneserNey | None
     spread: np.ndarray
     limits: np.ndarray
 
     def losses(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
         """Summed cross-entropy per text and language, and the characters counted."""
         total, size = np.zeros((len(texts), len(self.names))), np.zeros(len(texts), np.int64)
-        for numbers, pieces in blocks([t or "" for t in texts]):
+        for numbers, pieces in blocks([t if t and any(map(str.isalpha, t)) else "" for t in texts]):
             tokens, offsets = letters(pieces)
             if not len(tokens):
                 continue
@@ -56,6 +56,8 @@ class LanguageModel:
         return total, size
 
     def __call__(self, texts: list[str | None]) -> tuple:
+        if not self.names:
+            return [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
         total, size = self.losses(texts)
         best = total.argmin(axis=1)
         share = 1 / np.exp(total.min(axis=1, keepdims=True) - total).sum(axis=1)
@@ -87,8 +89,9 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     """Fit the models on ``sample_texts`` texts of each language, of at most ``sample_chars`` characters.
 
     The texts are picked by a hash of their key.  A fifth of them is held back,
-    and sets the limits of rejection with all texts that were not picked.  Rows whose text or language is null teach nothing; no
-    labelled row at all raises ``ValueError``.
+    and sets the limits of rejection with all texts that were not picked.  Rows
+    whose text or language is null teach nothing.  Without any labelled row the
+    model knows no language, and names every text ``und``.
     """
     rows = labelled.filter(F.col(lang).isNotNull() & F.col(text).isNotNull()).select(
         F.col(key).cast("string").alias("key"), F.col(lang).alias("group"), F.col(text).alias("text"))
@@ -98,7 +101,7 @@ def learn(labelled: DataFrame, key: str = "doc_id", text: str = "text", lang: st
     counted = sample.filter(~F.col("held")).mapInArrow(_count, ", ".join(["lang string", *kinds, "n long"]))
     table = counted.groupBy("lang", *(k.split()[0] for k in kinds)).agg(F.sum("n").alias("n")).toArrow()
     if not table.num_rows:
-        raise ValueError("no labelled text to learn languages from")
+        return LanguageModel([], None, np.empty(0), np.empty(0))
     grams = np.stack([table.column(i + 1).to_numpy() for i in range(ORDER)], axis=1).astype(np.uint64)
     names, column = np.unique(table.column("lang").to_numpy(), return_inverse=True)
     distinct, row = np.unique(grams, axis=0, return_inverse=True)
@@ -153,6 +156,7 @@ def _calibrated(model: LanguageModel, held: DataFrame) -> LanguageModel:
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
     """``docs`` with ``lang_pred``, ``score`` (its share of the likelihood of all languages) and ``rejected``.
 
+    Of equally likely languages the first by name is given.
     A null text or one without a letter gets ``und``, score 0, and is rejected.
     Other texts always get a learned language; ``rejected`` marks those that
     are too unlikely in all of them.

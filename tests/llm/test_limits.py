@@ -32,3 +32,12 @@ def test_quality_thresholds_cover_texts_beyond_the_sample(spark):
     frame = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     got = quality.score(frame, quality.learn(frame, model_texts=10)).collect()
     assert all(r.kept for r in got if r.doc_id >= 1000)
+
+
+def test_texts_without_letters_and_models_without_texts(spark):
+    rows = [(i, made_up(random.Random(i), LETTERS["aa"]), "aa") for i in range(40)]
+    texts = spark.createDataFrame([(1, None), (2, ""), (3, "\u2764\ufe0f 123 \u00bd"), (4, "abc")], "doc_id long, text string")
+    learned = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert {r.doc_id: r.lang_pred for r in language.identify(texts, learned).collect()} == {1: "und", 2: "und", 3: "und", 4: "aa"}
+    nothing = language.learn(spark.createDataFrame([(1, "abc", None)], "doc_id long, text string, lang string"))
+    assert {(r.lang_pred, r.score, r.rejected) for r in language.identify(texts, nothing).collect()} == {("und", 0.0, True)}
