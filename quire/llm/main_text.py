@@ -30,9 +30,9 @@ IMPORTANCE, LEAST_PAGES = 0.3, 5
 BROADCAST_PATHS = 4_000_000
 
 _TOKEN = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|object)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*+>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*+)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
-_ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
+    r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|iframe|svg|textarea|select|object)\b(?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+>.*?(?:</\1\s*>|\Z)"
+    r"|<(/?)([a-zA-Z][^\s/>]*)((?:[^>=]|=\s*(?:\"[^\"]*\"|'[^']*')?)*+)>|<[!?][^>]*>|([^<]+|<)", re.DOTALL | re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"""(?<![^\s"'])(class|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.IGNORECASE)
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _BLOCKS = frozenset("address article aside blockquote body caption center dd details dialog dir div dl dt fieldset figcaption figure "
                     "footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol option p pre section summary "
@@ -41,7 +41,9 @@ _BLOCKS = frozenset("address article aside blockquote body caption center dd det
 _ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
          "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"}),
          "option": ({"option"}, {"select"})}
-#: Elements and words of class, id or role attributes that never belong to the article.
+#: Headings and paragraphs, which belong to the article that they stand in whatever they are called.
+_PROSE = frozenset("h1 h2 h3 h4 h5 h6 p".split())
+#: Elements and words of class or role attributes that never belong to the article.
 _NOISE_TAGS = frozenset("head title nav footer aside form button menu dialog".split())
 _NOISE_WORDS = frozenset("ad ads advert advertisement adverts advertising banner banners breadcrumb breadcrumbs comment comments consent "
                          "cookie cookies disclaimer footer menu nav navbar navigation newsletter notice notices popup promo related "
@@ -82,7 +84,8 @@ def parse(page: str) -> Element:
         above, own = stack[-1], ""
         if attributes:
             own = " ".join(value.strip("\"'").lower() for _, value in _ATTRIBUTE.findall(attributes))
-        noise = tag in _NOISE_TAGS or tag == "header" and not above.main or own and not _NOISE_WORDS.isdisjoint(re.split(r"[\s_-]+", own))
+        named = own and not (above.main and tag in _PROSE) and not _NOISE_WORDS.isdisjoint(re.split(r"[\s_-]+", own))
+        noise = tag in _NOISE_TAGS or tag == "header" and not above.main or named
         element = Element(tag, crc32(f"{tag} {own}".encode(), above.path), above.kept and not noise, above.main or tag in _MAIN)
         above.children.append(element)
         if tag not in _VOID and not attributes.endswith("/") or tag in _BLOCKS - {"hr"}:
