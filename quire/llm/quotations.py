@@ -18,8 +18,6 @@ from quire.llm.words import sequence_hashes, word_hashes
 from quire.operators.graph import component_labels
 
 _QUOTED = re.compile(r"((?:[ \t]?>)+)[ \t]?(.*)", re.DOTALL)
-#: Lines of fewer words are too common to show where they come from.
-LEAST_WORDS = 3
 
 
 def levels(text: str | None) -> list[tuple[int, str]]:
@@ -59,7 +57,7 @@ def _passages(batches):
         words, offsets = word_hashes(texts)
         digests = sequence_hashes(words, offsets[:-1], offsets[1:]).view(np.int64)
         out = [(i, level, int(digests[j])) for j, (i, level) in enumerate(rows)
-               if offsets[j + 1] - offsets[j] >= LEAST_WORDS]
+               if offsets[j + 1] > offsets[j]]
         at, level, digest = zip(*out, strict=True) if out else ([], [], [])
         at = pa.array(at, pa.int64())
         yield pa.RecordBatch.from_arrays(

@@ -64,6 +64,18 @@ def test_article_without_the_rest_of_the_page():
     assert main_text.main_text("<p>" * 5000 + "deep" + "<div>" * 5000 + "er") == "deep\ner"
 
 
+def test_names_and_quotes_do_not_remove_text_of_an_article():
+    cases = {"<p title=it's>one</p><p>it's two</p>": "one\nit's two", '<h2 id="search">S</h2><h2 id="related-work">R</h2>': "S\nR", '<p data-id="menu">a</p>': "a",
+             "<p class='share-price'>b</p><div class=share>c</div>": "b", "<a href='x?a=\">'>d</a>": "d", '<p title="a>b">e': "e"}
+    assert {page: main_text.main_text(f"<article>{page}</article>") for page in cases} == cases
+
+
+def test_short_quotes_are_linked(spark):
+    talk = [(1, 0, "user", "Yes please"), (1, 1, "user", "No"), (1, 2, "user", "> Yes please\nGood."), (1, 3, "user", "> no\nWhy?"), (1, 4, "user", "> ...\nWhat?")]
+    got = quotations.reply_order(spark.createDataFrame(talk, "conv_id long, turn long, role string, text string"))
+    assert {r.turn: r.reply_to for r in got.collect()} == {0: None, 1: None, 2: 0, 3: 1, 4: None}
+
+
 def test_style_tree_removes_what_all_pages_of_a_host_share(spark):
     rows = [(i, f"http://h.example/{i}", f"<body><div>Welcome to us<span>Log in</span></div><div><p>Story number {i}</p></div></body>") for i in range(8)]
     rows += [(90, "http://other.example/", rows[0][2]), (91, None, rows[0][2]), (92, "x", None)]
