@@ -8,7 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.operators.blocks import articles_from_lines, stray_lines, with_article_ids, with_blocks
+from quire.operators.counts import line_count, token_totals
 from quire.operators.report import frequency_report
+from quire.operators.tabular import ranked_head
+from quire.operators.tokens import typed_tokens
 from quire.session import stored
 from quire.sources.corpus import read_corpus
 from quire.sources.parted_table import PartedTable
@@ -76,3 +79,23 @@ def merge_delivery(table: PartedTable, delivered: DataFrame) -> DataFrame:
         columns = table.read([]).columns
         table.replace(table.read(touched).join(newer, "path", "left_anti").select(columns).unionByName(new.select(columns)), touched)
     return table.read()
+
+
+def check_text_files(lines: DataFrame, first_lines: int = 10, first_tokens: int = 20) -> DataFrame:
+    """``(ord, name, value)``: totals of new text files with a look at their first lines and tokens.
+
+    ``TOTAL_LINES`` comes first, then ``LINE_1`` and on, the totals of valid words
+    and numbers, and ``TOKEN_1`` and on as kind and token with a tab between.
+    Reading order is by path, line and place in the line.
+    """
+    totals = token_totals(lines)
+    parts = [
+        line_count(lines).select(F.lit(1).alias("ord"), F.lit("TOTAL_LINES").alias("name"), F.col("total_lines").cast("string").alias("value")),
+        ranked_head(lines, ["path", "line_no"], first_lines, ["line"]).select((F.col("rnk") + 1).alias("ord"), F.concat(F.lit("LINE_"), "rnk").alias("name"), F.col("line").alias("value")),
+        totals.select(F.inline(F.array(*(F.struct(F.lit(first_lines + i).alias("ord"), F.lit(c.upper()).alias("name"), F.col(c).cast("string").alias("value"))
+                                         for i, c in enumerate(totals.columns, 2))))),
+        ranked_head(typed_tokens(lines), ["path", "line_no", "pos"], first_tokens, ["kind", "token"]).select(
+            (F.col("rnk") + first_lines + 3).alias("ord"), F.concat(F.lit("TOKEN_"), "rnk").alias("name"), F.concat_ws("\t", "kind", "token").alias("value")),
+    ]
+    found = parts[0].unionByName(parts[1]).unionByName(parts[2]).unionByName(parts[3])
+    return ranked_head(found, ["ord"], first_lines + first_tokens + 3, ["name", "value"]).withColumnRenamed("rnk", "ord")

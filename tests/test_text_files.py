@@ -10,7 +10,7 @@ import pytest
 
 from quire.operators.report import frequency_report
 from quire.plans.cli import run
-from quire.plans.corpus_files_jobs import report_from_text_files
+from quire.plans.corpus_files_jobs import check_text_files, report_from_text_files
 from quire.sources.corpus import read_corpus
 
 
@@ -71,3 +71,11 @@ def test_no_files_and_no_folder(spark, workdir):
     assert report_from_text_files(spark, workdir).count() == 0
     with pytest.raises(FileNotFoundError):
         read_corpus(spark, os.path.join(workdir, "missing"))
+
+
+def test_first_look_at_new_files(spark):
+    lines = spark.createDataFrame([("b", 1, "census 2011"), ("a", 2, "x\tpeople"), ("a", 1, "")], "path string, line_no int, line string")
+    got = [tuple(r) for r in check_text_files(lines).orderBy("ord").collect()]
+    assert got == [(1, "TOTAL_LINES", "3"), (2, "LINE_1", ""), (3, "LINE_2", "x\tpeople"), (4, "LINE_3", "census 2011"), (5, "VALID_WORD_TOKENS", "2"),
+                   (6, "VALID_NUMBER_TOKENS", "1"), (7, "TOKEN_1", "WORD\tpeople"), (8, "TOKEN_2", "WORD\tcensus"), (9, "TOKEN_3", "NUMBER\t2011")]
+    assert [r.value for r in check_text_files(lines.limit(0)).collect()] == ["0", "0", "0"]
