@@ -1,100 +1,174 @@
 """Score documents by cross-entropy difference between a target and a background model.
 
-Both are interpolated modified Kneser-Ney bigram models over all words of all
-texts.  Their counts stay distributed: discounts, context totals and back-off
-weights are aggregates over every bigram, and documents meet the probabilities
-of their bigrams in a join, so no count is left out however large the corpus is.
+Both are bigram models over one vocabulary; runs of signs count as words.  Texts are divided in two by a hash,
+and each half is scored with counts of the other half only, so a text never
+raises its own score, nor do its exact copies.
+
+Every n-gram of every text is counted.  Texts are coded a few megabytes at a
+time: each part sends its distinct words and pairs, once, to the shards that
+count them, and gets back their counts over all texts.  So a frequent pair costs
+a row per part, however often it occurs, and no task holds a whole model.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
-from quire.llm import kneser_ney
-from quire.llm.columns import slices, with_columns
-from quire.llm.words import mix, sequence_hashes, word_hashes
+from quire.llm.columns import slices
+from quire.llm.words import mix, word_hashes
 from quire.session import stored
 
-SIDES = ("target", "whole")
-#: Up to so many words, what is known of each is broadcast (about 100 MB) and bigrams stay where they are.
-BROADCAST_WORDS = 2_000_000
+#: Characters of text whose n-grams one shard counts, on average.
+SHARD_TEXT = 16 << 20
+#: Weight, in words, of the shorter context's probability against the counts seen after a context.
+PRIOR = 200.0
+#: Stands for the border between two texts: it comes before the first word and after the last.
+BORDER = np.uint64(0)
+#: Row of a part that holds its texts; the others hold n-grams of one shard.
+TEXTS = -1
+CODED = "part long, shard int, arrays array<binary>, totals array<long>"
 
 
-def _digests(words: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-    """A hash of the words of each text, the same for texts that score the same."""
-    return sequence_hashes(words, offsets[:-1], offsets[1:]).view(np.int64)
+def _pack(array: np.ndarray) -> bytes:
+    raw = array.tobytes()
+    return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
-def _bigrams(texts: DataFrame) -> DataFrame:
-    """``(digest, a, b, n)``: how often word ``b`` follows ``a`` in each text; words are hashes."""
-    def count(batches):
-        for batch in slices(batches):
-            words, offsets = word_hashes(batch.column(0).to_pylist())
-            line, places = kneser_ney.padded(words, offsets, 2)
-            text = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-            a, b = line[places - 1], line[places]
-            _, first, n = np.unique(mix(mix(mix(a) + b) + text.astype(np.uint64)), return_index=True, return_counts=True)
-            columns = [_digests(words, offsets)[text[first]], a[first].view(np.int64), b[first].view(np.int64), n]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names=["digest", "a", "b", "n"])
-    return texts.mapInArrow(count, "digest long, a long, b long, n long")
+def _unpack(packed: bytes, kind: str) -> np.ndarray:
+    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True), kind)
+
 
+def _pairs(words: np.ndarray, sizes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs ``(a, b)`` of neighbours, and which of them ends at each word.
+
+    Texts end with the border, which also comes before their first word.
+    """
+    ends = np.cumsum(sizes)
+    before = np.roll(words, 1)
+    before[ends - sizes] = words[ends - 1]
+    pairs, at = np.unique(before.astype(np.int64) * n_words + words, return_inverse=True)
+    return pairs // n_words, pairs % n_words, at
 
-def _cuts(counts: DataFrame) -> dict[str, Column]:
-    """What each side's count in a row is discounted by, from the counts of counts of all rows."""
-    row = counts.agg(*(F.count_if(F.col(s) == i).alias(f"{s}{i}") for s in SIDES for i in (1, 2, 3, 4))).first()
-    cuts = {s: kneser_ney.discounts([row[f"{s}{i}"] for i in (1, 2, 3, 4)]) for s in SIDES}
-    return {s: F.element_at(F.array(*(F.lit(float(d)) for d in cuts[s])), F.least(F.col(s), F.lit(3)).cast("int") + 1) for s in SIDES}
 
+def _tally(items: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
+    """How often each of ``n`` items occurs in each of the four groups of texts."""
+    return np.bincount(items * 4 + groups, minlength=4 * n).reshape(n, 4)
 
-def bigram_losses(background: DataFrame, target: DataFrame, text: str = "text") -> DataFrame:
-    """``(a, b, target_loss, whole_loss)`` of every bigram of the background under both models.
 
-    Losses under a model without any text are null.
+def _coded(texts: DataFrame, shards: int) -> DataFrame:
+    """Parts of ``texts (digest, text, target)``: their words as numbers, and the counts of their n-grams by shard.
+
+    Groups 0 and 1 are the halves of the background, 2 and 3 those of the target.
+    A part without background texts has no number, as nobody asks for its counts.
+    """
+    def code(batches):
+        part = TaskContext.get().partitionId() << 32
+        for batch in slices(batches):
+            part += 1
+            words, offsets = word_hashes(batch.column(1).to_pylist(), lower=False, signs=True)
+            held = np.diff(offsets) > 0
+            if not held.any():
+                continue
+            sizes = np.diff(offsets)[held] + 1
+            digests = batch.column(0).to_numpy()[held]
+            group = 2 * batch.column(2).to_numpy()[held].astype(np.int64) + (digests & 1)
+            known, numbers = np.unique(np.insert(words, offsets[1:][held], BORDER), return_inverse=True)
+            a, b, at = _pairs(numbers, sizes, len(known))
+            each = np.repeat(group, sizes)
+            grams = np.concatenate([known, mix(mix(known[a]) + known[b])])
+            counts = np.concatenate([_tally(numbers, each, len(known)), _tally(at, each, len(a))])
+            shard = (mix(grams) % np.uint64(shards)).astype(np.int32)
+            order = np.argsort(shard, kind="stable")
+            there, first = np.unique(shard[order], return_index=True)
+            rows = [(TEXTS, [_pack(x) for x in (digests, sizes, group, numbers.astype(np.int32), shard)],
+                     np.bincount(group, sizes, 4).astype(np.int64))]
+            rows += [(s, [grams[own].tobytes(), _pack(counts[own].T)], None) for s, own in zip(there, np.split(order, first[1:]), strict=True)]
+            number = part if (group < 2).any() else None
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([number] * len(rows), pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
+                 pa.array([r[1] for r in rows], pa.list_(pa.binary())), pa.array([r[2] for r in rows], pa.list_(pa.int64()))],
+                names=["part", "shard", "arrays", "totals"])
+    return texts.select("digest", "text", "target").mapInArrow(code, CODED)
+
+
+def _count(shard: pa.Table) -> pa.Table:
+    """For each part, the counts over all texts of the n-grams that it sent to this shard."""
+    sent = shard.column("arrays").to_pylist()
+    grams = [np.frombuffer(keys, np.uint64) for keys, _ in sent]
+    _, at = np.unique(np.concatenate(grams), return_inverse=True)
+    counts = np.concatenate([_unpack(own, "i8").reshape(4, -1) for _, own in sent], axis=1)
+    # Sums stay exact in doubles up to 2**53 occurrences.
+    sums = np.stack([np.bincount(at, own) for own in counts]).astype(np.int64)
+    ends = np.cumsum([len(g) for g in grams])
+    answers = [None if part is None else [_pack(sums[:, at[end - len(own):end]])]
+               for part, own, end in zip(shard.column("part").to_pylist(), grams, ends, strict=True)]
+    return pa.table([shard.column("part"), shard.column("shard"), pa.array(answers, pa.list_(pa.binary()))],
+                    names=["part", "shard", "arrays"]).filter(pa.array([a is not None for a in answers]))
+
+
+def losses(words: np.ndarray, pairs: np.ndarray, a: np.ndarray, b: np.ndarray, totals: np.ndarray, half: int, prior: float) -> np.ndarray:
+    """Loss of each pair under the target and the background model for texts of ``half``.
+
+    Both models are matched: the counts of the larger one are scaled down to the
+    total of the smaller, and both fall back on the words' shares of the whole
+    background.  Without texts to count from, losses are not a number.
     """
-    sides = [_bigrams(side.select(text)).select("a", "b", *((F.col("n") if s == name else F.lit(0)).cast("long").alias(s) for s in SIDES))
-             for side, name in zip((target, background), SIDES, strict=True)]
-    pairs = stored(sides[0].unionAll(sides[1]).groupBy("a", "b").agg(*(F.sum(s).alias(s) for s in SIDES)), "bigrams")
-    cut = _cuts(pairs)
-    contexts = pairs.groupBy("a").agg(*(F.sum(s).alias(f"{s}_total") for s in SIDES), *(F.sum(cut[s]).alias(f"{s}_freed") for s in SIDES))
-    # The lower order counts the distinct words before a word.
-    words = stored(pairs.groupBy("b").agg(*(F.count_if(F.col(s) > 0).alias(s) for s in SIDES)), "words")
-    less = _cuts(words)
-    sums = words.agg(F.count("*").alias("words"), *(F.sum(s).alias(s) for s in SIDES), *(F.sum(less[s]).alias(f"{s}_freed") for s in SIDES)).first()
-    single = words.select("b", *(((F.col(s) - less[s] + sums[f"{s}_freed"] / sums["words"]) / sums[s] if sums[s] else F.lit(None).cast("double"))
-                                 .alias(f"{s}_lower") for s in SIDES))
-    if sums["words"] <= BROADCAST_WORDS:
-        contexts, single = F.broadcast(contexts), F.broadcast(single)
-    known = pairs.filter("whole > 0").join(contexts, "a").join(single, "b")
-
-    def loss(s: str) -> Column:
-        total, lower = F.col(f"{s}_total"), F.col(f"{s}_lower")
-        return -F.log(F.when(total > 0, (F.col(s) - cut[s] + F.col(f"{s}_freed") * lower) / total).otherwise(lower))
-    return known.select("a", "b", *(loss(s).alias(f"{s}_loss") for s in SIDES))
-
-
-def score(docs: DataFrame, target: DataFrame, text: str = "text", drop: tuple[str, ...] = ()) -> DataFrame:
-    """``docs``, which are the background, with their losses per token and ``score``, background less target.
-
-    A higher score means text more like the target.  A null text or one without
-    words has no losses and no score.  Without any word in ``docs`` or in
-    ``target`` there is nothing to compare, and all scores are null.
+    share = (words[:, 0] + words[:, 1]) / (totals[0] + totals[1])
+    sides = (3 - half, 1 - half)
+    size = min(totals[s] for s in sides)
+    if not size:
+        return np.full((2, len(a)), np.nan)
+    found = []
+    for side in sides:
+        scale = size / totals[side]
+        single = (words[:, side] * scale + prior * share) / (size + prior)
+        found.append(-np.log((pairs[:, side] * scale + prior * single[b]) / (words[a, side] * scale + prior)))
+    return np.stack(found)
+
+
+def _scorer(totals: np.ndarray, prior: float):
+    def measure(part: pa.Table) -> pa.Table:
+        rows = sorted(zip(part.column("shard").to_pylist(), part.column("arrays").to_pylist(), strict=True), key=lambda r: r[0])
+        digests, sizes, group, numbers, shard = map(_unpack, rows[0][1], ("i8", "i8", "i8", "i4", "i4"))
+        counts = np.empty((len(shard), 4), np.int64)
+        counts[np.argsort(shard, kind="stable")] = np.concatenate([_unpack(own[0], "i8").reshape(4, -1) for _, own in rows[1:]], axis=1).T
+        n_words = int(numbers.max()) + 1
+        a, b, at = _pairs(numbers, sizes, n_words)
+        both = np.stack([losses(counts[:n_words], counts[n_words:], a, b, totals, half, prior) for half in (0, 1)])
+        each = both[np.repeat(group & 1, sizes), :, at]
+        means = np.add.reduceat(each, np.cumsum(sizes) - sizes) / sizes[:, None]
+        own = group < 2
+        return pa.table([pa.array(x[own], from_pandas=True) for x in (digests, sizes - 1, means[:, 0], means[:, 1])],
+                        names=["_digest", "n_tokens", "target_loss", "background_loss"])
+    return measure
+
+
+def score(docs: DataFrame, target: DataFrame, text: str = "text", drop: tuple[str, ...] = (), prior: float = PRIOR) -> DataFrame:
+    """``docs``, which are the background, with ``n_tokens``, their losses per token and ``score``, background less target.
+
+    A higher score means text more like the target.  Equal texts score the same.
+    A null text or one without words has no losses and no score.  Texts of a half
+    whose other half holds no word of ``docs`` or of ``target`` have nothing to be
+    compared with, and no score either.  Columns of ``docs`` named like new ones are
+    replaced.
     """
-    pair = F.xxhash64("a", "b").alias("pair")
-    losses = bigram_losses(docs, target, text).select(pair, "target_loss", "whole_loss")
-    held = _bigrams(docs.select(text)).select("digest", pair, "n").join(losses, "pair")
-    # Texts of the same words share a digest; their mean is that of each.
-    means = held.groupBy(F.col("digest").alias("_digest")).agg(
-        *((F.sum(F.col("n") * F.col(old)) / F.sum("n")).alias(new) for old, new in (("target_loss", "target_loss"), ("whole_loss", "background_loss"))))
-
-    def measure(texts: list[str | None]):
-        words, offsets = word_hashes(texts)
-        size = np.diff(offsets)
-        return size, pa.array(_digests(words, offsets), mask=size == 0)
-
-    fields = StructType([StructField("n_tokens", LongType()), StructField("_digest", LongType())])
-    sized = with_columns(docs.drop("target_loss", "background_loss", "score"), (text,), fields, measure, drop)
-    return sized.join(means, "_digest", "left").drop("_digest").withColumn("score", F.col("background_loss") - F.col("target_loss"))
+    new = ("_digest", "n_tokens", "target_loss", "background_loss", "score")
+    digest = F.xxhash64(F.col(text))
+    sides = [side.select(digest.alias("digest"), F.col(text).alias("text"), F.lit(kind).alias("target")) for side, kind in ((docs, 0), (target, 1))]
+    length = docs.agg(F.sum(F.length(text))).first()[0] or 0
+    coded = stored(_coded(sides[0].unionAll(sides[1]), 1 + length // SHARD_TEXT), "coded-texts")
+    whole = coded.filter(F.col("shard") == TEXTS)
+    sums = whole.agg(*(F.sum(F.col("totals")[i]) for i in range(4))).first()
+    counted = coded.filter(F.col("shard") != TEXTS).select("part", "shard", "arrays").groupBy("shard").applyInArrow(
+        _count, "part long, shard int, arrays array<binary>")
+    asked = whole.filter("part is not null").select("part", "shard", "arrays").unionAll(counted)
+    measured = asked.groupBy("part").applyInArrow(_scorer(np.array([s or 0 for s in sums]), prior),
+                                                  "_digest long, n_tokens long, target_loss double, background_loss double")
+    means = measured.groupBy("_digest").agg(*(F.max(c).alias(c) for c in new[1:4]))
+    kept = docs.withColumn("_digest", digest).drop(*(c for c in new[1:] if c != text), *drop)
+    return (kept.join(means, "_digest", "left").drop("_digest").withColumn("n_tokens", F.coalesce("n_tokens", F.lit(0)))
+            .withColumn("score", F.col("background_loss") - F.col("target_loss")))

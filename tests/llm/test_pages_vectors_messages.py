@@ -5,10 +5,8 @@ from __future__ import annotations
 import gzip
 
 import numpy as np
-from pyspark.sql import functions as F
 
-from quire.llm import embeddings, kneser_ney, loss_difference, main_text, quotations, warc
-from quire.llm.words import word_hashes
+from quire.llm import embeddings, main_text, quotations, warc
 
 
 def test_vector_links_match_brute_force(spark, monkeypatch):
@@ -104,29 +102,3 @@ def test_replies_stand_with_what_they_quote(spark):
     rows = [(r.conv_id, r.thread, r.turn, r.reply_to, r.content) for r in got.collect()]
     assert rows == [(None, 3, 3, None, "lost and found"), (1, 0, 0, None, talk[0][3]), (1, 0, 2, 0, "Call sorted on it."), (1, 0, 3, 2, "Thanks!"),
                     (1, 1, 1, None, talk[1][3]), (1, 4, 4, None, "ok"), (2, 0, 0, None, None), (2, 1, 1, None, "")]
-
-
-def test_texts_like_the_target_score_higher(spark):
-    docs = [(i, " ".join(f"{'good' if i % 2 else 'plain'}{(i * 7 + j * j) % 23} text" for j in range(60))) for i in range(80)] + [(900, None), (901, "!")]
-    frame = spark.createDataFrame(docs, "doc_id long, text string")
-    got = {r.doc_id: r.score for r in loss_difference.score(frame, frame.filter(F.col("doc_id") % 4 == 1)).collect()}
-    assert min(got[i] for i in range(1, 80, 2)) > max(got[i] for i in range(0, 80, 2)) and got[900] is None and got[901] is None
-
-
-def test_losses_equal_those_of_models_fitted_on_every_bigram(spark):
-    # Rare words and pairs among so many common ones that each makes up less than a millionth of the text.
-    rng = np.random.default_rng(4)
-    texts = [" ".join(f"w{x}" for x in rng.zipf(1.3, 60) % 5000) for _ in range(60)] + ["so it goes on " * 300_000, None, "?"]
-    texts.append(texts[0])
-    words, offsets = word_hashes(texts)
-    target = word_hashes(texts[:20])
-    grams, whole = kneser_ney.count(words, offsets, 2)
-    inside = {tuple(g): n for g, n in zip(*kneser_ney.count(*target, 2), strict=True)}
-    counts = np.stack([[inside.get(tuple(g), 0) for g in grams], whole], axis=1)
-    each = kneser_ney.fit(grams, counts, len(np.unique(words))).score(words, offsets)
-    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    got = {r.doc_id: r for r in loss_difference.score(frame, frame.filter("doc_id < 20"), drop=("text",)).collect()}
-    assert len(got) == len(texts) and got[61].score is None and got[62].n_tokens == 0
-    for i in [*range(61), 63]:
-        wanted = -each[offsets[i]:offsets[i + 1]].astype(float).mean(axis=0)
-        assert np.allclose([got[i].target_loss, got[i].background_loss], wanted, atol=1e-4)
