@@ -48,10 +48,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trusted(spark: SparkSession, data_dir: str, docs: DataFrame) -> DataFrame:
     """The documents labelled as of good quality and not toxic."""
+    return docs.join(_good_labels(spark, data_dir), "doc_id", "left_semi")
+
+
+def _good_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     good = _load(spark, data_dir, "labels").filter("quality = 1 and coalesce(toxic, 0) = 0").select("doc_id").distinct()
-    if good.count() <= BROADCAST_LABELS:
-        good = F.broadcast(good)
-    return docs.join(good, "doc_id", "left_semi")
+    return F.broadcast(good) if good.count() <= BROADCAST_LABELS else good
 
 
 def token_digests(spark: SparkSession, data_dir: str, ranks_file: str | None = None) -> DataFrame:
@@ -92,7 +94,8 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
 def corpus_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much closer every document is to trusted text than to the corpus at large."""
     docs = _load(spark, data_dir, "documents").select("doc_id", "text")
-    return loss_difference.score(docs, trusted(spark, data_dir, docs), drop=("text",))
+    marked = docs.join(_good_labels(spark, data_dir).withColumn("trusted", F.lit(True)), "doc_id", "left")
+    return loss_difference.score(marked, F.col("trusted"), drop=("text", "trusted"))
 
 
 def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:

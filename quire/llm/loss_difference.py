@@ -15,7 +15,7 @@ from __future__ import annotations
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quire.llm.columns import slices
@@ -34,12 +34,25 @@ CODED = "part long, shard int, arrays array<binary>, totals array<long>"
 
 
 def _pack(array: np.ndarray) -> bytes:
-    raw = array.tobytes()
+    """The array compressed; bytes of one rank stand together, as the high ones of small numbers are alike."""
+    raw = np.ascontiguousarray(array).reshape(-1, 1).view(np.uint8).T.tobytes()
     return len(raw).to_bytes(8, "little") + pa.compress(raw, codec="zstd", asbytes=True)
 
 
 def _unpack(packed: bytes, kind: str) -> np.ndarray:
-    return np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True), kind)
+    raw = np.frombuffer(pa.decompress(packed[8:], int.from_bytes(packed[:8], "little"), codec="zstd", asbytes=True), np.uint8)
+    return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
+
+
+def _keys(grams: np.ndarray) -> bytes:
+    """Six bytes of each hash: a shard counts some million n-grams, so one in a hundred million meets another with its key."""
+    return np.ascontiguousarray(grams).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _grams(keys: bytes) -> np.ndarray:
+    found = np.zeros((len(keys) // 6, 8), np.uint8)
+    found[:, 2:] = np.frombuffer(keys, np.uint8).reshape(-1, 6)
+    return found.view(np.uint64).ravel()
 
 
 def _pairs(words: np.ndarray, sizes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -62,8 +75,7 @@ def _tally(items: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
 def _coded(texts: DataFrame, shards: int) -> DataFrame:
     """Parts of ``texts (digest, text, target)``: their words as numbers, and the counts of their n-grams by shard.
 
-    Groups 0 and 1 are the halves of the background, 2 and 3 those of the target.
-    A part without background texts has no number, as nobody asks for its counts.
+    Groups 2 and 3 are the halves of the target, 0 and 1 those of all other texts.
     """
     def code(batches):
         part = TaskContext.get().partitionId() << 32
@@ -81,15 +93,14 @@ def _coded(texts: DataFrame, shards: int) -> DataFrame:
             each = np.repeat(group, sizes)
             grams = np.concatenate([known, mix(mix(known[a]) + known[b])])
             counts = np.concatenate([_tally(numbers, each, len(known)), _tally(at, each, len(a))])
-            shard = (mix(grams) % np.uint64(shards)).astype(np.int32)
+            shard = (grams % np.uint64(shards)).astype(np.int32)
             order = np.argsort(shard, kind="stable")
             there, first = np.unique(shard[order], return_index=True)
             rows = [(TEXTS, [_pack(x) for x in (digests, sizes, group, numbers.astype(np.int32), shard)],
                      np.bincount(group, sizes, 4).astype(np.int64))]
-            rows += [(s, [grams[own].tobytes(), _pack(counts[own].T)], None) for s, own in zip(there, np.split(order, first[1:]), strict=True)]
-            number = part if (group < 2).any() else None
+            rows += [(s, [_keys(grams[own]), _pack(counts[own].astype(np.uint32).T)], None) for s, own in zip(there, np.split(order, first[1:]), strict=True)]
             yield pa.RecordBatch.from_arrays(
-                [pa.array([number] * len(rows), pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
+                [pa.array([part] * len(rows), pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
                  pa.array([r[1] for r in rows], pa.list_(pa.binary())), pa.array([r[2] for r in rows], pa.list_(pa.int64()))],
                 names=["part", "shard", "arrays", "totals"])
     return texts.select("digest", "text", "target").mapInArrow(code, CODED)
@@ -98,16 +109,14 @@ def _coded(texts: DataFrame, shards: int) -> DataFrame:
 def _count(shard: pa.Table) -> pa.Table:
     """For each part, the counts over all texts of the n-grams that it sent to this shard."""
     sent = shard.column("arrays").to_pylist()
-    grams = [np.frombuffer(keys, np.uint64) for keys, _ in sent]
+    grams = [_grams(keys) for keys, _ in sent]
     _, at = np.unique(np.concatenate(grams), return_inverse=True)
-    counts = np.concatenate([_unpack(own, "i8").reshape(4, -1) for _, own in sent], axis=1)
+    counts = np.concatenate([_unpack(own, "u4").reshape(4, -1) for _, own in sent], axis=1)
     # Sums stay exact in doubles up to 2**53 occurrences.
     sums = np.stack([np.bincount(at, own) for own in counts]).astype(np.int64)
     ends = np.cumsum([len(g) for g in grams])
-    answers = [None if part is None else [_pack(sums[:, at[end - len(own):end]])]
-               for part, own, end in zip(shard.column("part").to_pylist(), grams, ends, strict=True)]
-    return pa.table([shard.column("part"), shard.column("shard"), pa.array(answers, pa.list_(pa.binary()))],
-                    names=["part", "shard", "arrays"]).filter(pa.array([a is not None for a in answers]))
+    answers = [[_pack(sums[:, at[end - len(own):end]])] for own, end in zip(grams, ends, strict=True)]
+    return pa.table([shard.column("part"), shard.column("shard"), pa.array(answers, pa.list_(pa.binary()))], names=["part", "shard", "arrays"])
 
 
 def losses(words: np.ndarray, pairs: np.ndarray, a: np.ndarray, b: np.ndarray, totals: np.ndarray, half: int, prior: float) -> np.ndarray:
@@ -138,36 +147,37 @@ def _scorer(totals: np.ndarray, prior: float):
         counts[np.argsort(shard, kind="stable")] = np.concatenate([_unpack(own[0], "i8").reshape(4, -1) for _, own in rows[1:]], axis=1).T
         n_words = int(numbers.max()) + 1
         a, b, at = _pairs(numbers, sizes, n_words)
+        # The background is all texts, the target among them.
+        counts[:, :2] += counts[:, 2:]
         both = np.stack([losses(counts[:n_words], counts[n_words:], a, b, totals, half, prior) for half in (0, 1)])
         each = both[np.repeat(group & 1, sizes), :, at]
         means = np.add.reduceat(each, np.cumsum(sizes) - sizes) / sizes[:, None]
-        own = group < 2
-        return pa.table([pa.array(x[own], from_pandas=True) for x in (digests, sizes - 1, means[:, 0], means[:, 1])],
+        return pa.table([pa.array(x, from_pandas=True) for x in (digests, sizes - 1, means[:, 0], means[:, 1])],
                         names=["_digest", "n_tokens", "target_loss", "background_loss"])
     return measure
 
 
-def score(docs: DataFrame, target: DataFrame, text: str = "text", drop: tuple[str, ...] = (), prior: float = PRIOR) -> DataFrame:
+def score(docs: DataFrame, target: Column, text: str = "text", drop: tuple[str, ...] = (), prior: float = PRIOR) -> DataFrame:
     """``docs``, which are the background, with ``n_tokens``, their losses per token and ``score``, background less target.
 
-    A higher score means text more like the target.  Equal texts score the same.
+    ``target`` is true for those of ``docs`` that are the target as well.  A higher score means text more like the target.  Equal texts score the same.
     A null text or one without words has no losses and no score.  Texts of a half
-    whose other half holds no word of ``docs`` or of ``target`` have nothing to be
+    whose other half holds no word of the target have nothing to be
     compared with, and no score either.  Columns of ``docs`` named like new ones are
     replaced.
     """
     new = ("_digest", "n_tokens", "target_loss", "background_loss", "score")
     digest = F.xxhash64(F.col(text))
-    sides = [side.select(digest.alias("digest"), F.col(text).alias("text"), F.lit(kind).alias("target")) for side, kind in ((docs, 0), (target, 1))]
+    texts = docs.select(digest.alias("digest"), F.col(text).alias("text"), F.coalesce(target, F.lit(False)).cast("int").alias("target"))
     length = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    coded = stored(_coded(sides[0].unionAll(sides[1]), 1 + length // SHARD_TEXT), "coded-texts")
+    coded = stored(_coded(texts, 1 + length // SHARD_TEXT), "coded-texts")
     whole = coded.filter(F.col("shard") == TEXTS)
-    sums = whole.agg(*(F.sum(F.col("totals")[i]) for i in range(4))).first()
+    sums = np.array([n or 0 for n in whole.agg(*(F.sum(F.col("totals")[i]) for i in range(4))).first()])
+    sums[:2] += sums[2:]
     counted = coded.filter(F.col("shard") != TEXTS).select("part", "shard", "arrays").groupBy("shard").applyInArrow(
         _count, "part long, shard int, arrays array<binary>")
-    asked = whole.filter("part is not null").select("part", "shard", "arrays").unionAll(counted)
-    measured = asked.groupBy("part").applyInArrow(_scorer(np.array([s or 0 for s in sums]), prior),
-                                                  "_digest long, n_tokens long, target_loss double, background_loss double")
+    asked = whole.select("part", "shard", "arrays").unionAll(counted)
+    measured = asked.groupBy("part").applyInArrow(_scorer(sums, prior), "_digest long, n_tokens long, target_loss double, background_loss double")
     means = measured.groupBy("_digest").agg(*(F.max(c).alias(c) for c in new[1:4]))
     kept = docs.withColumn("_digest", digest).drop(*(c for c in new[1:] if c != text), *drop)
     return (kept.join(means, "_digest", "left").drop("_digest").withColumn("n_tokens", F.coalesce("n_tokens", F.lit(0)))

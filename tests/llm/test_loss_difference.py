@@ -18,7 +18,7 @@ SCHEMA = "doc_id long, text string"
 def test_texts_like_the_target_score_higher(spark):
     docs = [(i, " ".join(f"{'good' if i % 2 else 'plain'}{(i * 7 + j * j) % 23} text" for j in range(60))) for i in range(80)] + [(900, None), (901, " ")]
     frame = spark.createDataFrame(docs, SCHEMA)
-    got = {r.doc_id: r.score for r in loss_difference.score(frame, frame.filter(F.col("doc_id") % 4 == 1)).collect()}
+    got = {r.doc_id: r.score for r in loss_difference.score(frame, F.col("doc_id") % 4 == 1).collect()}
     assert min(got[i] for i in range(1, 80, 2)) > max(got[i] for i in range(0, 80, 2)) and got[900] is None and got[901] is None
 
 
@@ -26,7 +26,7 @@ def test_texts_of_the_target_gain_nothing_from_being_in_it(spark):
     rng = np.random.default_rng(5)
     texts = [" ".join(f"w{x}" for x in rng.zipf(1.3, 80) % 5000) for _ in range(600)]
     frame = spark.createDataFrame(list(enumerate(texts)), SCHEMA)
-    got = {r.doc_id: r.score for r in loss_difference.score(frame, frame.filter("doc_id < 300")).collect()}
+    got = {r.doc_id: r.score for r in loss_difference.score(frame, F.col("doc_id") < 300).collect()}
     inside, outside = (np.array([got[i] for i in part]) for part in (range(300), range(300, 600)))
     assert abs(inside.mean() - outside.mean()) < 4 * np.hypot(inside.std(), outside.std()) / math.sqrt(300)
 
@@ -63,7 +63,7 @@ def test_losses_equal_those_of_plain_counting(spark, monkeypatch):
     # Columns named like new ones are replaced.
     frame = spark.createDataFrame(list(enumerate(texts)), SCHEMA).withColumn("score", F.lit("x")).withColumn("_digest", F.lit(1)).repartition(3)
     halves = [r.half for r in frame.orderBy("doc_id").select((F.xxhash64("text").bitwiseAND(F.lit(1))).alias("half")).collect()]
-    got = {r.doc_id: r for r in loss_difference.score(frame, frame.filter("doc_id < 20"), drop=("text",), prior=30.0).collect()}
+    got = {r.doc_id: r for r in loss_difference.score(frame, F.col("doc_id") < 20, drop=("text",), prior=30.0).collect()}
     assert len(got) == len(texts) and got[61].n_tokens == 0 and got[60].n_tokens == 400_000
     for i, wanted in enumerate(brute_force(texts, halves, range(20), 30.0)):
         found = [got[i].target_loss, got[i].background_loss]
@@ -72,5 +72,5 @@ def test_losses_equal_those_of_plain_counting(spark, monkeypatch):
 
 def test_nothing_to_compare_with(spark):
     texts = spark.createDataFrame([(1, "a b"), (2, None), (3, "c d e")], SCHEMA)
-    assert {(r.doc_id, r.n_tokens, r.score) for r in loss_difference.score(texts, texts.limit(0)).collect()} == {(1, 2, None), (2, 0, None), (3, 3, None)}
-    assert loss_difference.score(texts.limit(0), texts).collect() == []
+    assert {(r.doc_id, r.n_tokens, r.score) for r in loss_difference.score(texts, F.lit(None).cast("boolean")).collect()} == {(1, 2, None), (2, 0, None), (3, 3, None)}
+    assert loss_difference.score(texts.limit(0), F.lit(True)).collect() == []
