@@ -28,9 +28,10 @@ SHARD_TEXT = 16 << 20
 PRIOR = 200.0
 #: Stands for the border between two texts: it comes before the first word and after the last.
 BORDER = np.uint64(0)
-#: Row of a part that holds its texts; the others hold n-grams of one shard.
+#: A row that holds the texts of a part, and not what it asks of one shard.
 TEXTS = -1
-CODED = "part long, shard int, arrays array<binary>, totals array<long>"
+ROWS = "part long, shard int, arrays array<binary>"
+ARROW_ROWS = pa.schema([("part", pa.int64()), ("shard", pa.int32()), ("arrays", pa.list_(pa.binary()))])
 
 
 def _pack(array: np.ndarray) -> bytes:
@@ -44,17 +45,6 @@ def _unpack(packed: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(raw.reshape(np.dtype(kind).itemsize, -1).T).view(kind).ravel()
 
 
-def _keys(grams: np.ndarray) -> bytes:
-    """Six bytes of each hash: a shard counts some million n-grams, so one in a hundred million meets another with its key."""
-    return np.ascontiguousarray(grams).view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
-
-
-def _grams(keys: bytes) -> np.ndarray:
-    found = np.zeros((len(keys) // 6, 8), np.uint8)
-    found[:, 2:] = np.frombuffer(keys, np.uint8).reshape(-1, 6)
-    return found.view(np.uint64).ravel()
-
-
 def _pairs(words: np.ndarray, sizes: np.ndarray, n_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct pairs ``(a, b)`` of neighbours, and which of them ends at each word.
 
@@ -72,8 +62,8 @@ def _tally(items: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
     return np.bincount(items * 4 + groups, minlength=4 * n).reshape(n, 4)
 
 
-def _coded(texts: DataFrame, shards: int) -> DataFrame:
-    """Parts of ``texts (digest, text, target)``: their words as numbers, and the counts of their n-grams by shard.
+def _coded(texts: DataFrame) -> DataFrame:
+    """Parts of ``texts (digest, text, target)`` as numbers of their distinct words, with the words in each group of texts.
 
     Groups 2 and 3 are the halves of the target, 0 and 1 those of all other texts.
     """
@@ -83,33 +73,54 @@ def _coded(texts: DataFrame, shards: int) -> DataFrame:
             part += 1
             words, offsets = word_hashes(batch.column(1).to_pylist(), lower=False, signs=True)
             held = np.diff(offsets) > 0
-            if not held.any():
-                continue
-            sizes = np.diff(offsets)[held] + 1
-            digests = batch.column(0).to_numpy()[held]
-            group = 2 * batch.column(2).to_numpy()[held].astype(np.int64) + (digests & 1)
-            known, numbers = np.unique(np.insert(words, offsets[1:][held], BORDER), return_inverse=True)
-            a, b, at = _pairs(numbers, sizes, len(known))
-            each = np.repeat(group, sizes)
-            grams = np.concatenate([known, mix(mix(known[a]) + known[b])])
-            counts = np.concatenate([_tally(numbers, each, len(known)), _tally(at, each, len(a))])
-            shard = (grams % np.uint64(shards)).astype(np.int32)
-            order = np.argsort(shard, kind="stable")
-            there, first = np.unique(shard[order], return_index=True)
-            rows = [(TEXTS, [_pack(x) for x in (digests, sizes, group, numbers.astype(np.int32), shard)],
-                     np.bincount(group, sizes, 4).astype(np.int64))]
-            rows += [(s, [_keys(grams[own]), _pack(counts[own].astype(np.uint32).T)], None) for s, own in zip(there, np.split(order, first[1:]), strict=True)]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part] * len(rows), pa.int64()), pa.array([r[0] for r in rows], pa.int32()),
-                 pa.array([r[1] for r in rows], pa.list_(pa.binary())), pa.array([r[2] for r in rows], pa.list_(pa.int64()))],
-                names=["part", "shard", "arrays", "totals"])
-    return texts.select("digest", "text", "target").mapInArrow(code, CODED)
+            if held.any():
+                sizes = np.diff(offsets)[held] + 1
+                digests = batch.column(0).to_numpy()[held]
+                group = 2 * batch.column(2).to_numpy()[held].astype(np.int64) + (digests & 1)
+                known, numbers = np.unique(np.insert(words, offsets[1:][held], BORDER), return_inverse=True)
+                arrays = [_pack(x) for x in (digests, sizes, group, numbers.astype(np.int32), np.diff(known, prepend=BORDER))]
+                row = {"part": part, "shard": TEXTS, "arrays": arrays, "totals": np.bincount(group, sizes, 4).astype(int).tolist()}
+                yield pa.RecordBatch.from_pylist([row], ARROW_ROWS.append(pa.field("totals", pa.list_(pa.int64()))))
+    return texts.select("digest", "text", "target").mapInArrow(code, f"{ROWS}, totals array<long>")
+
+
+class _Part:
+    """The texts of a part, and their n-grams in the order in which shards are asked for them."""
+
+    def __init__(self, arrays: list[bytes], shards: int):
+        self.digests, self.sizes, self.group, self.numbers, steps = map(_unpack, arrays, ("i8", "i8", "i8", "i4", "u8"))
+        known = np.cumsum(steps, dtype=np.uint64)
+        self.n_words = len(known)
+        self.a, self.b, self.at = _pairs(self.numbers, self.sizes, self.n_words)
+        # 48 bits tell the n-grams of one shard apart, some million: one in a hundred million meets another.
+        grams = np.concatenate([known, mix(mix(known[self.a]) + known[self.b])]) >> np.uint64(max(0, 16 - shards.bit_length()))
+        self.order = np.argsort(grams)
+        self.grams = grams[self.order]
+
+    def questions(self, shards: int):
+        """``(shard, arrays)``: the n-grams that fall to each shard, as steps from one to the next, and their counts here."""
+        each = np.repeat(self.group, self.sizes)
+        counts = np.concatenate([_tally(self.numbers, each, self.n_words), _tally(self.at, each, len(self.a))])[self.order].astype(np.uint32)
+        width = (1 << min(64, 48 + shards.bit_length())) // shards + 1
+        shard = (self.grams // np.uint64(width)).astype(np.int32)
+        for own in np.split(np.arange(len(shard)), np.flatnonzero(np.diff(shard)) + 1):
+            first = int(shard[own[0]])
+            yield first, [_pack(np.diff(self.grams[own], prepend=np.uint64(first * width))), _pack(counts[own].T)]
+
+
+def _asked(coded: DataFrame, shards: int) -> DataFrame:
+    def ask(batches):
+        for batch in batches:
+            for row in batch.to_pylist():
+                found = _Part(row["arrays"], shards).questions(shards)
+                yield pa.RecordBatch.from_pylist([{"part": row["part"], "shard": shard, "arrays": arrays} for shard, arrays in found], ARROW_ROWS)
+    return coded.select("part", "arrays").mapInArrow(ask, ROWS)
 
 
 def _count(shard: pa.Table) -> pa.Table:
     """For each part, the counts over all texts of the n-grams that it sent to this shard."""
     sent = shard.column("arrays").to_pylist()
-    grams = [_grams(keys) for keys, _ in sent]
+    grams = [np.cumsum(_unpack(steps, "u8"), dtype=np.uint64) for steps, _ in sent]
     _, at = np.unique(np.concatenate(grams), return_inverse=True)
     counts = np.concatenate([_unpack(own, "u4").reshape(4, -1) for _, own in sent], axis=1)
     # Sums stay exact in doubles up to 2**53 occurrences.
@@ -139,20 +150,18 @@ def losses(words: np.ndarray, pairs: np.ndarray, a: np.ndarray, b: np.ndarray, t
     return np.stack(found)
 
 
-def _scorer(totals: np.ndarray, prior: float):
+def _scorer(totals: np.ndarray, shards: int, prior: float):
     def measure(part: pa.Table) -> pa.Table:
         rows = sorted(zip(part.column("shard").to_pylist(), part.column("arrays").to_pylist(), strict=True), key=lambda r: r[0])
-        digests, sizes, group, numbers, shard = map(_unpack, rows[0][1], ("i8", "i8", "i8", "i4", "i4"))
-        counts = np.empty((len(shard), 4), np.int64)
-        counts[np.argsort(shard, kind="stable")] = np.concatenate([_unpack(own[0], "i8").reshape(4, -1) for _, own in rows[1:]], axis=1).T
-        n_words = int(numbers.max()) + 1
-        a, b, at = _pairs(numbers, sizes, n_words)
+        own = _Part(rows[0][1], shards)
+        counts = np.empty((len(own.order), 4), np.int64)
+        counts[own.order] = np.concatenate([_unpack(found[0], "i8").reshape(4, -1) for _, found in rows[1:]], axis=1).T
         # The background is all texts, the target among them.
         counts[:, :2] += counts[:, 2:]
-        both = np.stack([losses(counts[:n_words], counts[n_words:], a, b, totals, half, prior) for half in (0, 1)])
-        each = both[np.repeat(group & 1, sizes), :, at]
-        means = np.add.reduceat(each, np.cumsum(sizes) - sizes) / sizes[:, None]
-        return pa.table([pa.array(x, from_pandas=True) for x in (digests, sizes - 1, means[:, 0], means[:, 1])],
+        both = np.stack([losses(counts[:own.n_words], counts[own.n_words:], own.a, own.b, totals, half, prior) for half in (0, 1)])
+        each = both[np.repeat(own.group & 1, own.sizes), :, own.at]
+        means = np.add.reduceat(each, np.cumsum(own.sizes) - own.sizes) / own.sizes[:, None]
+        return pa.table([pa.array(x, from_pandas=True) for x in (own.digests, own.sizes - 1, means[:, 0], means[:, 1])],
                         names=["_digest", "n_tokens", "target_loss", "background_loss"])
     return measure
 
@@ -169,15 +178,13 @@ def score(docs: DataFrame, target: Column, text: str = "text", drop: tuple[str,
     new = ("_digest", "n_tokens", "target_loss", "background_loss", "score")
     digest = F.xxhash64(F.col(text))
     texts = docs.select(digest.alias("digest"), F.col(text).alias("text"), F.coalesce(target, F.lit(False)).cast("int").alias("target"))
-    length = docs.agg(F.sum(F.length(text))).first()[0] or 0
-    coded = stored(_coded(texts, 1 + length // SHARD_TEXT), "coded-texts")
-    whole = coded.filter(F.col("shard") == TEXTS)
-    sums = np.array([n or 0 for n in whole.agg(*(F.sum(F.col("totals")[i]) for i in range(4))).first()])
+    shards = 1 + (docs.agg(F.sum(F.length(text))).first()[0] or 0) // SHARD_TEXT
+    coded = stored(_coded(texts), "coded-texts")
+    sums = np.array([n or 0 for n in coded.agg(*(F.sum(F.col("totals")[i]) for i in range(4))).first()])
     sums[:2] += sums[2:]
-    counted = coded.filter(F.col("shard") != TEXTS).select("part", "shard", "arrays").groupBy("shard").applyInArrow(
-        _count, "part long, shard int, arrays array<binary>")
-    asked = whole.select("part", "shard", "arrays").unionAll(counted)
-    measured = asked.groupBy("part").applyInArrow(_scorer(sums, prior), "_digest long, n_tokens long, target_loss double, background_loss double")
+    counted = _asked(coded, shards).groupBy("shard").applyInArrow(_count, ROWS)
+    measured = coded.drop("totals").unionAll(counted).groupBy("part").applyInArrow(
+        _scorer(sums, shards, prior), "_digest long, n_tokens long, target_loss double, background_loss double")
     means = measured.groupBy("_digest").agg(*(F.max(c).alias(c) for c in new[1:4]))
     kept = docs.withColumn("_digest", digest).drop(*(c for c in new[1:] if c != text), *drop)
     return (kept.join(means, "_digest", "left").drop("_digest").withColumn("n_tokens", F.coalesce("n_tokens", F.lit(0)))
