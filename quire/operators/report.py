@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quire.operators.counts import (FAMILY_NUMBER_WORD, FAMILY_WORD, FAMILY_WORD_WORD,
-                                    family_test, term_counts)
+                                    family_test, term_counts, term_rows)
 
 TASK1, TASK2, TASK3, TASK4 = "TASK1", "TASK2", "TASK3", "TASK4"
 TASKS = (TASK1, TASK2, TASK3, TASK4)
@@ -132,3 +132,22 @@ def compare_reports(left: DataFrame, right: DataFrame, left_name: str = "strict"
         F.coalesce(F.col(f"{left_name}_rows"), F.lit(0)).cast("long").alias(f"{left_name}_rows"),
         F.coalesce(F.col(f"{right_name}_rows"), F.lit(0)).cast("long").alias(f"{right_name}_rows"),
         (F.coalesce(F.col("_diff"), F.lit(0)) == 0).alias("same_rows"))
+
+
+def trace_report(report: DataFrame, lines: DataFrame, by: str, window: int = 2, numbers: str = "strict",
+                 line_col: str = "line") -> DataFrame:
+    """``(task, rnk, term, <by>, n)``: how often each row of ``report`` occurs in the lines of every ``by``.
+
+    Lines whose ``by`` is null are left out.  ``report`` is read twice, so pass a
+    stored one.  Its most frequent terms are at most ``k`` a task and are
+    broadcast; exact-count matches can be many, but each occurs only as often as
+    the target says, so no key of their join is hot.
+    """
+    tokens = F.split("term", ":")
+    terms = report.select("task", "rnk", "term", tokens[0].alias("first_token"), F.get(tokens, F.lit(1)).alias("second_token"))
+    terms = terms.withColumn("second_token", F.coalesce("second_token", F.lit("")))
+    found = term_rows(lines.filter(F.col(by).isNotNull()), window=window, numbers=numbers, line_col=line_col, keep=[by])
+    found = found.select(by, "first_token", F.coalesce("second_token", F.lit("")).alias("second_token"))
+    frequent = found.join(F.broadcast(terms.filter(F.col("task").isin(TASK3, TASK4))), ["first_token", "second_token"])
+    exact = found.join(terms.filter(F.col("task").isin(TASK1, TASK2)), ["first_token", "second_token"])
+    return frequent.unionByName(exact).groupBy("task", "rnk", "term", by).agg(F.count(F.lit(1)).alias("n"))

@@ -453,3 +453,22 @@ only_one AS (
 SELECT t.task, coalesce(a.c, 0) AS strict_rows, coalesce(b.c, 0) AS sign_extra_rows,
        t.task NOT IN (SELECT task FROM only_one) AS same_rows
 FROM tasks t LEFT JOIN a USING (task) LEFT JOIN b USING (task)"""
+
+REPORT_TERM_ARTICLES_SQL = PRELUDE + _TITLES + """,
+occurrences AS (
+  SELECT doc_id, token AS term FROM typed WHERE kind = 'WORD'
+  UNION ALL
+  SELECT c.doc_id, first_token || ':' || second_token FROM typed_pairs JOIN corpus c USING (path, line_no)
+  WHERE second_kind = 'WORD')
+SELECT task, rnk, term, doc_id, title, count(*) AS n
+FROM report JOIN occurrences USING (term) LEFT JOIN titles USING (doc_id) WHERE doc_id IS NOT NULL GROUP BY ALL"""
+
+TRAVEL_GROUPS_SQL = _PASSENGERS.replace("WITH", "WITH RECURSIVE") + """,
+s AS (SELECT *, trim(split_part(name, ',', 1), ' ') AS surname, sib_sp > 0 OR parch > 0 AS related FROM p),
+links AS (SELECT a.passenger_id AS a, b.passenger_id AS b FROM s a JOIN s b USING (voyage_id)
+          WHERE (a.ticket = b.ticket AND a.ticket <> '') OR (a.surname = b.surname AND a.surname <> '' AND a.related AND b.related)
+          UNION SELECT passenger_id, passenger_id FROM s),
+reached AS (SELECT a, b FROM links UNION SELECT r.a, l.b FROM reached r JOIN links l ON r.b = l.a)
+SELECT a AS passenger_id, min(b) AS group_id, count(*) AS group_size,
+       sum(survived) FILTER (WHERE a <> b) / nullif(count(*) - 1, 0) AS others_survived
+FROM reached JOIN p ON p.passenger_id = b GROUP BY a"""

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quire.functions.stats import DEFAULT_FILL, imputed
+from quire.operators import companions
 from quire.operators import tabular as TB
 from quire.operators.merge import latest_by_key, upsert_latest
 from quire.plans.tables import load
-from quire.session import scratch_path
+from quire.session import scratch_path, stored
 from quire.sources.tables import VersionedTable
 
 PASSENGER_COLUMNS = ("passenger_id", "voyage_id", "survived", "pclass", "name", "sex", "age", "sib_sp",
@@ -115,3 +116,8 @@ def median_by_segment_udaf(customer: DataFrame, fill: float = DEFAULT_FILL) -> D
     udaf = TB.imputed_median_udaf(fill)
     return customer.groupBy("c_mktsegment").agg(udaf(F.col("c_acctbal")).alias("median_value"),
                                                 F.count(F.lit(1)).alias("rows"))
+
+
+def travel_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who travelled together, as families or on one ticket, and whether the others of the group survived."""
+    return companions.travel_groups(stored(passengers(spark, data_dir), "passengers"))

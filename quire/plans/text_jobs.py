@@ -17,6 +17,7 @@ from quire.operators.tabular import ranked_head
 from quire.operators.tokens import forward_pairs as _forward_pairs
 from quire.operators.tokens import typed_tokens as _typed_tokens
 from quire.plans.tables import corpus, load
+from quire.session import stored
 from quire.sources.corpus import split_lines
 
 DEFAULT_TARGET = 1000
@@ -190,3 +191,17 @@ def word_pair_pmi(spark: SparkSession, data_dir: str, window: int = DEFAULT_WIND
     pairs = pairs.select(F.substring_index("term", ":", 1).alias("first_token"),
                          F.substring_index("term", ":", -1).alias("second_token"), "n")
     return C.word_pair_pmi(pairs, words, min_count=min_count)
+
+
+def report_term_articles(spark: SparkSession, data_dir: str, target: int = DEFAULT_TARGET, k: int = DEFAULT_K,
+                         window: int = DEFAULT_WINDOW) -> DataFrame:
+    """``(task, rnk, term, doc_id, title, n)``: the articles in which each term of the frequency report occurs.
+
+    ``n`` counts the term in the article's lines of all files; ``title`` is that of
+    the newest revision.  Lines outside any article count in the report only.
+    """
+    lines = corpus(spark, data_dir)
+    report = stored(R.frequency_report(lines, target=target, k=k, window=window), "report")
+    titles = load(spark, data_dir, "articles").groupBy("doc_id").agg(F.max_by("title", "revision_id").alias("title"))
+    traced = R.trace_report(report, lines, "doc_id", window=window)
+    return traced.join(titles, "doc_id", "left").select("task", "rnk", "term", "doc_id", "title", "n")

@@ -19,7 +19,7 @@ JOBS = {
         "words_with_target_count", "word_pairs_with_target_count", "top_words", "top_number_word_pairs",
         "frequency_report", "frequency_report_sign_extra", "report_task_counts", "frequency_report_per_shard",
         "stripes_long_form", "stripe_top_neighbors", "pair_relative_frequency", "word_pair_pmi",
-        "dialect_task_count_comparison")},
+        "dialect_task_count_comparison", "report_term_articles")},
     **{name: getattr(growth_jobs, name) for name in (
         "corpus_growth_report", "growth_summary", "vocabulary_growth", "target_match_churn",
         "top_word_rank_changes", "late_file_report", "redelivered_files", "orphan_line_check",
@@ -29,7 +29,7 @@ JOBS = {
     **{name: getattr(passenger_jobs, name) for name in (
         "latest_passenger_records", "passenger_preview", "median_age", "median_age_by_voyage",
         "above_median_passengers", "older_than_voyage_median", "fare_by_survival", "fare_by_survival_and_class",
-        "survival_rate_by_class_and_sex", "voyage_fare_summary", "fare_difference_test")},
+        "survival_rate_by_class_and_sex", "voyage_fare_summary", "fare_difference_test", "travel_groups")},
 }
 
 TABLES = ("article_lines", "articles", "shards", "passengers", "voyages", "documents")
