@@ -116,10 +116,14 @@ def term_rows(lines: DataFrame, window: int = 2, numbers: str = "strict", line_c
     rows = arr.select(*keep, F.inline(pair_structs(F.col("_toks"), window, unigrams=True)))
     single = F.col("second_token").isNull()
     rows = rows.filter(F.when(single, token_kind("first_token")).otherwise(token_kind("second_token")) == WORD)
-    family_col = (F.when(single, F.lit(FAMILY_WORD))
-                   .when(token_kind("first_token") == WORD, F.lit(FAMILY_WORD_WORD))
-                   .otherwise(F.lit(FAMILY_NUMBER_WORD)))
-    return rows.select(*keep, family_col.alias("family"), "first_token", "second_token")
+    return rows.select(*keep, _family_of("first_token", "second_token").alias("family"), "first_token", "second_token")
+
+
+def _family_of(first: str, second: str) -> Column:
+    """The family of a term that belongs to one of the three."""
+    return (F.when(F.col(second).isNull(), F.lit(FAMILY_WORD))
+             .when(token_kind(first) == WORD, F.lit(FAMILY_WORD_WORD))
+             .otherwise(F.lit(FAMILY_NUMBER_WORD)))
 
 
 def term_key(family_col: Column, first: Column, second: Column) -> Column:
@@ -135,11 +139,12 @@ def term_counts(lines: DataFrame, window: int = 2, numbers: str = "strict",
     number-then-word pairs within ``window`` tokens.  ``by`` adds grouping
     columns (for example a shard) ahead of the family.  Occurrences are
     grouped on the two tokens and the pair is rendered once per distinct
-    term, not once per occurrence.
+    term, not once per occurrence; the family follows from the tokens.
     """
     by = list(by or [])
     rows = term_rows(lines, window=window, numbers=numbers, line_col=line_col, keep=by)
-    counts = rows.groupBy(*by, "family", "first_token", "second_token").agg(F.count(F.lit(1)).alias("n"))
+    counts = rows.groupBy(*by, "first_token", "second_token").agg(F.count(F.lit(1)).alias("n"))
+    counts = counts.withColumn("family", _family_of("first_token", "second_token"))
     term = term_key(F.col("family"), F.col("first_token"), F.col("second_token"))
     return counts.select(*by, "family", term.alias("term"), "n")
 
@@ -231,6 +236,16 @@ def pair_relative_frequency(pairs: DataFrame) -> DataFrame:
                          (F.col("n") / F.col("_total")).alias("rel_freq"))
 
 
+def with_rare_summed(counts: DataFrame, name: str, min_count: int) -> DataFrame:
+    """Term counts in which one row with a null term stands for all terms of a family below ``min_count``.
+
+    Every task sums its rare terms before anything is shuffled, so the result
+    and the shuffle hold frequent terms only, while totals over ``n`` stay exact.
+    """
+    term = F.when((F.col("family") != name) | (F.col("n") >= min_count), F.col("term"))
+    return counts.select("family", term.alias("term"), "n").groupBy("family", "term").agg(F.sum("n").alias("n"))
+
+
 def word_pair_pmi(pairs: DataFrame, words: DataFrame, min_count: int = 5) -> DataFrame:
     """``(first_token, second_token, n, pmi)`` for pairs seen at least ``min_count`` times.
 

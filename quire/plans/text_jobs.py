@@ -184,8 +184,13 @@ def pair_relative_frequency(spark: SparkSession, data_dir: str, window: int = DE
 
 def word_pair_pmi(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW,
                   min_count: int = 5) -> DataFrame:
-    """``(first_token, second_token, n, pmi)`` for frequent word-word pairs."""
-    counts = C.term_counts(corpus(spark, data_dir), window=window)
+    """``(first_token, second_token, n, pmi)`` for frequent word-word pairs.
+
+    Terms are counted once; what is kept for the totals and the joins are words,
+    frequent pairs and the sum of all others.
+    """
+    counts = C.term_counts(corpus(spark, data_dir), window=window).filter(F.col("family") != C.FAMILY_NUMBER_WORD)
+    counts = stored(C.with_rare_summed(counts, C.FAMILY_WORD_WORD, min_count), "term-counts")
     words = C.family(counts, C.FAMILY_WORD).withColumnRenamed("term", "token")
     pairs = C.family(counts, C.FAMILY_WORD_WORD)
     pairs = pairs.select(F.substring_index("term", ":", 1).alias("first_token"),

@@ -99,6 +99,12 @@ def test_growth_step_equals_report_on_prefix(corpus, shards):
         assert got == expected, step
 
 
+def test_rare_pairs_are_summed_and_words_kept(spark):
+    rows = [("W", "census", 1), ("PWW", "census:people", 5), ("PWW", "people:census", 2), ("PWW", "people:people", 1)]
+    counts = C.with_rare_summed(spark.createDataFrame(rows, "family string, term string, n long"), "PWW", 5)
+    assert {tuple(r) for r in counts.collect()} == {("W", "census", 1), ("PWW", "census:people", 5), ("PWW", None, 3)}
+
+
 def test_growth_summary_and_vocabulary(corpus, shards):
     stepped = G.with_steps(corpus, shards)
     report = G.corpus_growth_report(stepped, target=3, k=2)
