@@ -5,8 +5,11 @@ recomputing each prefix from scratch, counts are taken once per
 ``(step, term)`` and turned into running totals with a window over each term's
 few steps.  A term missing from a later shard keeps its earlier total, so each
 running-total row is carried forward to the steps before the term's next
-occurrence.  Exact-target matches are filtered *before* that carry-forward, so
-only the top-k families are expanded over the steps.
+occurrence.
+
+Totals only grow from step to step.  The report therefore takes running totals
+only of terms that can reach what some step asks for: the target, or a count
+that the first step's top k have.  All others are never sorted or moved again.
 
 Only steps whose own shard has at least one line are reported.  The step table
 is a small dimension (one row per shard), so it is broadcast.
@@ -21,6 +24,10 @@ from quire.functions.tokens import NUMBER, WORD
 from quire.operators.counts import (FAMILY_NUMBER_WORD, FAMILY_WORD, FAMILY_WORD_WORD,
                                     family_test, term_counts, token_counts_by)
 from quire.operators.report import TASK1, TASK2, TASK3, TASK4, report_task_counts
+from quire.session import stored
+
+#: Up to so many terms are broadcast (about 50 MB).
+BROADCAST_TERMS = 500_000
 
 
 def with_steps(lines: DataFrame, shards: DataFrame) -> DataFrame:
@@ -51,17 +58,42 @@ def running_counts(counts: DataFrame, keys: list[str]) -> DataFrame:
         F.lead("step").over(order).alias("next_step"))
 
 
-def growth_term_counts(stepped_lines: DataFrame, window: int = 2, numbers: str = "strict") -> DataFrame:
-    """``(family, term, step, n, next_step)``: running term counts over the growth steps."""
-    per_step = term_counts(stepped_lines, window=window, numbers=numbers, by=["step"])
-    return running_counts(per_step, ["family", "term"])
+def reportable_terms(per_step: DataFrame, target: int = 1000, k: int = 100) -> DataFrame:
+    """``(family, term)`` of every term that the report of some step can list, from stored ``(step, family, term, n)``.
+
+    A match has ``target`` occurrences by its step, and a term among the top ``k``
+    of a step has at least as many as the ``k``-th of the first step.  Whatever
+    reaches such a total over all steps has an equal share of it in one of them.
+    Some terms that fall short in the end are returned too.
+
+    The first step's terms are dealt to groups.  The largest counts of ``k`` groups
+    are counts of ``k`` terms, so the smallest of them is a safe bound, and no sort is needed.
+    """
+    steps = per_step.agg(F.min("step").alias("first"), F.count_distinct("step").alias("steps")).first()
+    group = F.pmod(F.xxhash64("term"), F.lit(4 * max(k, 1)))
+    largest = per_step.filter(F.col("step") == steps.first).groupBy("family", group.alias("_group")).agg(F.max("n").alias("_most"))
+    bounds = largest.groupBy("family").agg(F.get(F.sort_array(F.collect_list("_most"), asc=False), F.lit(max(k, 1) - 1)).alias("bound"))
+    least = {r.family: r.bound or 1 for r in bounds.collect()}
+    word, number = (least.get(f, 1) for f in (FAMILY_WORD, FAMILY_NUMBER_WORD))
+    total = (F.when(F.col("family") == FAMILY_WORD, F.lit(min(word, target)))
+             .when(F.col("family") == FAMILY_WORD_WORD, F.lit(target)).otherwise(F.lit(number)))
+    return per_step.filter(F.col("n") * steps.steps >= total).select("family", "term").distinct()
+
+
+def growth_term_counts(stepped_lines: DataFrame, target: int = 1000, k: int = 100,
+                       window: int = 2, numbers: str = "strict") -> DataFrame:
+    """``(family, term, step, n, next_step)``: running counts over the growth steps of the terms that a report can list."""
+    per_step = stored(term_counts(stepped_lines, window=window, numbers=numbers, by=["step"]), "step-counts")
+    terms = stored(reportable_terms(per_step, target=target, k=k), "step-terms")
+    terms = F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+    return running_counts(per_step.join(terms, ["family", "term"], "left_semi"), ["family", "term"])
 
 
 def corpus_growth_report(stepped_lines: DataFrame, target: int = 1000, k: int = 100,
                          window: int = 2, numbers: str = "strict") -> DataFrame:
     """``(step, task, rnk, term, n)``: the four-task report of every cumulative step."""
     steps = output_steps(stepped_lines)
-    running = growth_term_counts(stepped_lines, window=window, numbers=numbers)
+    running = stored(growth_term_counts(stepped_lines, target=target, k=k, window=window, numbers=numbers), "growth-counts")
     matches = running.filter(family_test([FAMILY_WORD, FAMILY_WORD_WORD], target))
     matches = _carry_forward(matches, steps)
     exact_order = Window.partitionBy("step", "family").orderBy(F.col("term").asc())

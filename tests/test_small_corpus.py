@@ -99,6 +99,15 @@ def test_growth_step_equals_report_on_prefix(corpus, shards):
         assert got == expected, step
 
 
+def test_growth_follows_only_terms_that_a_report_can_list(spark):
+    rows = [(1, "W", f"{a}word", 9) for a in "abcdefgh"] + [(s, "W", "latecomer", 5) for s in (2, 3)]
+    rows += [(s, "PWW", "reaches:target", 10) for s in (1, 2, 3)] + [(s, "PWW", "seldom:together", 3) for s in (1, 2, 3)]
+    rows += [(3, "W", "rareword", 2)]
+    per_step = spark.createDataFrame(rows, "step int, family string, term string, n long")
+    found = {r.term for r in G.reportable_terms(per_step, target=30, k=1).collect()}
+    assert found == {f"{a}word" for a in "abcdefgh"} | {"latecomer", "reaches:target"}
+
+
 def test_rare_pairs_are_summed_and_words_kept(spark):
     rows = [("W", "census", 1), ("PWW", "census:people", 5), ("PWW", "people:census", 2), ("PWW", "people:people", 1)]
     counts = C.with_rare_summed(spark.createDataFrame(rows, "family string, term string, n long"), "PWW", 5)
