@@ -46,6 +46,14 @@ def test_pagerank_matches_dense_fixed_point(spark):
     assert sum(got.values()) == pytest.approx(1.0)
 
 
+def test_pagerank_needs_few_steps_when_edges_run_both_ways(spark):
+    names = [f"w{i:02d}" for i in range(30)]
+    pairs = {(a, b): 1 + (i * j) % 7 for i, a in enumerate(names) for j, b in enumerate(names) if a != b}
+    nodes, edges = _graph(spark, [(a, b, w) for (a, b), w in pairs.items()], names)
+    few, many = ({r.node: r.score for r in GR.pagerank(nodes, edges, max_rounds=rounds).collect()} for rounds in (2, 40))
+    assert few == pytest.approx(many, rel=1e-8)
+
+
 def test_components_match_union_find(spark):
     rng = random.Random(5)
     names = [f"t{i:02d}" for i in range(40)]
