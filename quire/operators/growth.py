@@ -36,6 +36,11 @@ def with_steps(lines: DataFrame, shards: DataFrame) -> DataFrame:
     return lines.join(F.broadcast(steps), "shard")
 
 
+def step_files(stepped_lines: DataFrame) -> DataFrame:
+    """``(step, path)``: the files of every step, stored, so that reports need not clean the corpus again to know its steps."""
+    return stored(stepped_lines.select("step", "path").distinct(), "step-files")
+
+
 def output_steps(stepped_lines: DataFrame) -> DataFrame:
     """``(step)`` for every step whose own shard has at least one line."""
     return stepped_lines.select("step").distinct()
@@ -90,9 +95,12 @@ def growth_term_counts(stepped_lines: DataFrame, target: int = 1000, k: int = 10
 
 
 def corpus_growth_report(stepped_lines: DataFrame, target: int = 1000, k: int = 100,
-                         window: int = 2, numbers: str = "strict") -> DataFrame:
-    """``(step, task, rnk, term, n)``: the four-task report of every cumulative step."""
-    steps = output_steps(stepped_lines)
+                         window: int = 2, numbers: str = "strict", files: DataFrame | None = None) -> DataFrame:
+    """``(step, task, rnk, term, n)``: the four-task report of every cumulative step.
+
+    ``files`` are the :func:`step_files` of the lines, if they are known already.
+    """
+    steps = output_steps(step_files(stepped_lines) if files is None else files)
     running = stored(growth_term_counts(stepped_lines, target=target, k=k, window=window, numbers=numbers), "growth-counts")
     matches = running.filter(family_test([FAMILY_WORD, FAMILY_WORD_WORD], target))
     matches = _carry_forward(matches, steps)
@@ -117,7 +125,10 @@ def step_labels(shards: DataFrame) -> DataFrame:
 
 
 def growth_summary(stepped_lines: DataFrame, shards: DataFrame, report: DataFrame) -> DataFrame:
-    """``(step, label, files, task1..task4, total_lines)``: one row per output step."""
+    """``(step, label, files, task1..task4, total_lines)``: one row per output step.
+
+    In place of the lines, their :func:`step_files` do.
+    """
     steps = output_steps(stepped_lines)
     first_seen = stepped_lines.groupBy("path").agg(F.min("step").alias("step"))
     new_files = first_seen.groupBy("step").agg(F.count(F.lit(1)).alias("_new"))
@@ -226,7 +237,8 @@ def top_word_rank_changes(stepped_lines: DataFrame, k: int = 100, numbers: str =
 def report_stability(stepped_lines: DataFrame, report: DataFrame) -> DataFrame:
     """Per output step and task, how the report's rows changed since the previous step.
 
-    ``report`` is :func:`corpus_growth_report` over ``stepped_lines``.  One row
+    ``report`` is :func:`corpus_growth_report` over ``stepped_lines``, in place of
+    which their :func:`step_files` do.  One row
     per output step and each of the four tasks: ``report_rows`` (rows at this
     step), ``unchanged`` (terms listed at the previous step too, with the same
     count), ``recounted`` (listed at both steps, count changed), ``entered``

@@ -33,8 +33,9 @@ def growth_summary(spark: SparkSession, data_dir: str, target: int = DEFAULT_TAR
                    k: int = DEFAULT_K, window: int = DEFAULT_WINDOW) -> DataFrame:
     """One row per growth step: shard label, files and report rows per task."""
     lines = stepped_corpus(spark, data_dir)
-    report = G.corpus_growth_report(lines, target=target, k=k, window=window)
-    return G.growth_summary(lines, load(spark, data_dir, "shards"), report)
+    files = G.step_files(lines)
+    report = G.corpus_growth_report(lines, target=target, k=k, window=window, files=files)
+    return G.growth_summary(files, load(spark, data_dir, "shards"), report)
 
 
 def report_stability(spark: SparkSession, data_dir: str, target: int = DEFAULT_TARGET,
