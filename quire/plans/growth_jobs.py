@@ -14,7 +14,7 @@ from quire.operators import growth as G
 from quire.operators.merge import merge_step_counts, upsert_latest
 from quire.plans.tables import corpus, load
 from quire.plans.text_jobs import DEFAULT_K, DEFAULT_TARGET, DEFAULT_WINDOW
-from quire.session import scratch_path
+from quire.session import scratch_path, stored
 from quire.sources.tables import VersionedTable
 
 
@@ -42,8 +42,9 @@ def report_stability(spark: SparkSession, data_dir: str, target: int = DEFAULT_T
                      k: int = DEFAULT_K, window: int = DEFAULT_WINDOW) -> DataFrame:
     """Per growth step and task: report rows kept, recounted, entered and left since the last step."""
     lines = stepped_corpus(spark, data_dir)
-    report = G.corpus_growth_report(lines, target=target, k=k, window=window)
-    return G.report_stability(lines, report)
+    files = G.step_files(lines)
+    report = stored(G.corpus_growth_report(lines, target=target, k=k, window=window, files=files), "growth-report")
+    return G.report_stability(files, report)
 
 
 def vocabulary_growth(spark: SparkSession, data_dir: str) -> DataFrame:

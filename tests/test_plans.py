@@ -82,6 +82,6 @@ def test_latest_copy_picks_use_group_limits(spark, sf001):
 def test_growth_reports_clean_the_corpus_before_the_last_step_only(spark, sf001):
     from quire.plans import growth_jobs
 
-    for job in (growth_jobs.growth_summary, growth_jobs.corpus_growth_report):
+    for job in (growth_jobs.growth_summary, growth_jobs.report_stability, growth_jobs.corpus_growth_report):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert "loaded_at" not in plan, job.__name__
