@@ -126,6 +126,13 @@ def _family_of(first: str, second: str) -> Column:
              .otherwise(F.lit(FAMILY_NUMBER_WORD)))
 
 
+def _family_of_term(term: str) -> Column:
+    """The family of a rendered term; no token holds a colon, and the first one begins the term."""
+    return (F.when(~F.contains(term, F.lit(":")), F.lit(FAMILY_WORD))
+             .when(token_kind(term) == WORD, F.lit(FAMILY_WORD_WORD))
+             .otherwise(F.lit(FAMILY_NUMBER_WORD)))
+
+
 def term_key(family_col: Column, first: Column, second: Column) -> Column:
     """The term of a tagged row: the word itself, or the rendered pair."""
     return F.when(family_col == FAMILY_WORD, first).otherwise(render_pair(first, second))
@@ -138,15 +145,14 @@ def term_counts(lines: DataFrame, window: int = 2, numbers: str = "strict",
     ``W`` holds single words, ``PWW`` word-then-word pairs and ``PNW``
     number-then-word pairs within ``window`` tokens.  ``by`` adds grouping
     columns (for example a shard) ahead of the family.  Occurrences are
-    grouped on the two tokens and the pair is rendered once per distinct
-    term, not once per occurrence; the family follows from the tokens.
+    grouped on the term alone: one short key takes less memory and time than
+    two tokens, and the family follows from it.
     """
     by = list(by or [])
     rows = term_rows(lines, window=window, numbers=numbers, line_col=line_col, keep=by)
-    counts = rows.groupBy(*by, "first_token", "second_token").agg(F.count(F.lit(1)).alias("n"))
-    counts = counts.withColumn("family", _family_of("first_token", "second_token"))
-    term = term_key(F.col("family"), F.col("first_token"), F.col("second_token"))
-    return counts.select(*by, "family", term.alias("term"), "n")
+    term = F.concat_ws(":", "first_token", "second_token").alias("term")
+    counts = rows.groupBy(*by, term).agg(F.count(F.lit(1)).alias("n"))
+    return counts.select(*by, _family_of_term("term").alias("family"), "term", "n")
 
 
 def family_test(names: tuple[str, ...] | list[str], target: int | None = None) -> Column:

@@ -85,3 +85,16 @@ def test_growth_reports_clean_the_corpus_before_the_last_step_only(spark, sf001)
     for job in (growth_jobs.growth_summary, growth_jobs.report_stability, growth_jobs.corpus_growth_report):
         plan = job(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
         assert "loaded_at" not in plan, job.__name__
+
+
+def test_terms_are_counted_by_one_key(spark):
+    from quire.operators.counts import term_counts
+
+    lines = spark.createDataFrame([("x", "-1234 census --abcd -abcdef"), ("y", "census 2011. census"), ("y", None)], "shard string, line string")
+    counts = term_counts(lines, window=1, by=["shard"])
+    assert {tuple(r) for r in counts.collect()} == {
+        ("x", "W", "census", 1), ("x", "W", "--abcd", 1), ("x", "W", "-abcdef", 1), ("x", "PNW", "-1234:census", 1),
+        ("x", "PWW", "census:--abcd", 1), ("x", "PWW", "--abcd:-abcdef", 1),
+        ("y", "W", "census", 2), ("y", "PNW", "2011.:census", 1)}
+    keys = re.findall(r"HashAggregate\(keys=\[([^\]]*)\]", counts._jdf.queryExecution().executedPlan().toString())
+    assert keys and all("first_token" not in k and "second_token" not in k for k in keys)
